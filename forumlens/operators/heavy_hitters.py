@@ -1,0 +1,101 @@
+"""Top-k most frequent items per group, counting only what can make the cut.
+
+A full ``groupBy(item).count()`` shuffles one partial count per distinct
+item and input partition; with billions of distinct items that is the whole
+cost of a top-k query.  This operator shuffles far less:
+
+1. **Sketch.**  Each item is hashed into ``width`` buckets by ``depth``
+   independent hashes, and rows are counted per (group, hash row, bucket):
+   a count-min sketch held as an ordinary aggregate of at most
+   groups x depth x width rows.  A bucket's count is at least the count of
+   every item hashed into it.
+2. **Threshold.**  The items of the ``probe`` heaviest buckets of the first
+   hash row are counted exactly; the k-th highest of those exact counts is a
+   lower bound ``L`` on the true k-th highest count of the group.
+3. **Filter and count.**  An item whose count reaches ``L`` lies in a bucket
+   of count >= ``L`` in *every* hash row, so only rows whose buckets are all
+   heavy can matter.  Those rows are counted exactly per item and ranked.
+
+The answer and its counts are exact; the sketch only decides which items are
+worth counting.  When ``L`` is small next to the average bucket load, few
+rows are filtered out and the cost falls back to that of an exact count,
+never to a wrong answer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forumlens.operators.relational import top_rows_per_group
+
+DEFAULT_WIDTH = 1 << 20
+DEFAULT_DEPTH = 3
+
+
+def _buckets(item: str, depth: int, width: int) -> list:
+    return [F.pmod(F.xxhash64(F.col(item), F.lit(i)), F.lit(width)).alias(f"__b{i}")
+            for i in range(depth)]
+
+
+def bucket_sketch(rows: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
+    """Row counts per (group, hash row, bucket) of pre-hashed rows."""
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("row"), F.col(f"__b{i}").alias("bucket"))
+                                for i in range(depth)])).alias("c")
+    return (rows.select(*groups, cells).select(*groups, "c.row", "c.bucket")
+            .groupBy(*groups, "row", "bucket").agg(F.count(F.lit(1)).alias("n")))
+
+
+def top_frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str] = (),
+                       width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
+                       probe: int | None = None, count_col: str = "Count",
+                       with_group_totals: bool = False) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``item`` per group, with
+    exact counts; ties go to the smaller item.
+
+    ``with_group_totals`` adds ``GroupTotal``, the group's row count (taken
+    from the sketch's first hash row, which counts every row once).
+    """
+    groups = list(groups)
+    probe = probe or 4 * k
+    rows = df.where(F.col(item).isNotNull()).select(*groups, item, *_buckets(item, depth, width))
+    sketch = bucket_sketch(rows, groups, depth)
+
+    # 2. A lower bound on each group's k-th highest count.
+    first_row = sketch.where(F.col("row") == 0).select(*groups, F.col("bucket").alias("__b0"), "n")
+    heaviest = top_rows_per_group(first_row, groups, [F.desc("n"), F.asc("__b0")], n=probe)
+    probed = (rows.join(heaviest.select(*groups, "__b0"), [*groups, "__b0"], "left_semi")
+              .groupBy(*groups, item).agg(F.count(F.lit(1)).alias("n")))
+    kth = top_rows_per_group(probed, groups, [F.desc("n"), F.asc(item)], n=k, rank_col="r")
+    bound = kth.groupBy(*groups).agg(
+        F.when(F.max("r") >= k, F.min("n")).otherwise(F.lit(1)).alias("bound"))
+
+    # 3. Keep rows whose bucket is heavy in every hash row; count exactly.
+    heavy = _heavy_cells(sketch, bound, groups)
+    kept = rows
+    for i in range(depth):
+        cells = heavy.where(F.col("row") == i).select(*groups, F.col("bucket").alias(f"__b{i}"))
+        kept = kept.join(cells, [*groups, f"__b{i}"], "left_semi")
+    exact = kept.groupBy(*groups, item).agg(F.count(F.lit(1)).alias(count_col))
+    top = top_rows_per_group(exact, groups, [F.desc(count_col), F.asc(item)], n=k)
+    if with_group_totals:
+        totals = first_row.groupBy(*groups).agg(F.sum("n").alias("GroupTotal"))
+        top = top.join(totals, groups, "inner") if groups else _attach_total(top, totals)
+    return top
+
+
+def _heavy_cells(sketch: DataFrame, bound: DataFrame, groups: list[str]) -> DataFrame:
+    """Sketch cells whose count reaches their group's bound."""
+    if groups:
+        return sketch.join(bound, groups, "inner").where(F.col("n") >= F.col("bound"))
+    # Without groups the bound is one value; tag both sides with a constant key.
+    one = F.lit(0).alias("__g")
+    return (sketch.select("*", one).join(bound.select("*", one), "__g", "inner")
+            .where(F.col("n") >= F.col("bound")).drop("__g"))
+
+
+def _attach_total(top: DataFrame, totals: DataFrame) -> DataFrame:
+    one = F.lit(0).alias("__g")
+    return top.select("*", one).join(totals.select("*", one), "__g", "inner").drop("__g")

@@ -19,8 +19,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One of the five tables from a table folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    """One of the five tables from a table folder, with its declared schema.
+
+    Only the declared columns are kept, so partition folders of a converted
+    table (its ingestion batches) do not leak into queries.
+    """
+    schema = TABLES[name]
+    return (spark.read.schema(schema).parquet(table_path(root, name))
+            .select(*[f"`{c}`" for c in schema.names]))
 
 
 def load_tables(spark: SparkSession, root: str,
