@@ -90,12 +90,9 @@ def _heavy_cells(sketch: DataFrame, bound: DataFrame, groups: list[str]) -> Data
     """Sketch cells whose count reaches their group's bound."""
     if groups:
         return sketch.join(bound, groups, "inner").where(F.col("n") >= F.col("bound"))
-    # Without groups the bound is one value; tag both sides with a constant key.
-    one = F.lit(0).alias("__g")
-    return (sketch.select("*", one).join(bound.select("*", one), "__g", "inner")
-            .where(F.col("n") >= F.col("bound")).drop("__g"))
+    # Without groups the bound is a single value: a scalar subquery, no join.
+    return sketch.where(F.col("n") >= bound.select("bound").scalar())
 
 
 def _attach_total(top: DataFrame, totals: DataFrame) -> DataFrame:
-    one = F.lit(0).alias("__g")
-    return top.select("*", one).join(totals.select("*", one), "__g", "inner").drop("__g")
+    return top.withColumn("GroupTotal", totals.select("GroupTotal").scalar())

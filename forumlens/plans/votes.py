@@ -84,13 +84,16 @@ def join_titled_posts(posts: DataFrame, wide: DataFrame) -> DataFrame:
     return wide.join(titled, "PostId", "inner").select(*RESULT_COLUMNS)
 
 
-RANKING = (F.desc("DuringCOVIDVotes"), F.desc("Votes"), F.asc("PostId"))
+def ranking() -> list:
+    """Most votes during the window first, then most votes overall, then the
+    smaller post id (a total order, so ties never depend on partitioning)."""
+    return [F.desc("DuringCOVIDVotes"), F.desc("Votes"), F.asc("PostId")]
 
 
 def negative_votes_by_period(posts: DataFrame, votes: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` titled posts with the most negative votes in 2019-2021,
     with their counts before, during and after."""
-    return top_k(negative_votes_all_posts(posts, votes), k, list(RANKING))
+    return top_k(negative_votes_all_posts(posts, votes), k, ranking())
 
 
 def negative_votes_custom_period(posts: DataFrame, votes: DataFrame,
@@ -101,7 +104,7 @@ def negative_votes_custom_period(posts: DataFrame, votes: DataFrame,
     """``negative_votes_by_period`` with the vote types, the during and after
     years and the row limit as parameters."""
     return top_k(negative_votes_all_posts(posts, votes, vote_types, during_years, after_years),
-                 k, list(RANKING))
+                 k, ranking())
 
 
 def distinct_votes(votes: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from forumlens.functions.periods import (
 )
 from forumlens.operators.relational import top_k
 from forumlens.plans.badges import top_badge_from_counts
-from forumlens.plans.votes import RANKING, join_titled_posts
+from forumlens.plans.votes import join_titled_posts, ranking
 from forumlens.session import fresh_work_dir
 from forumlens.sources.tables import read_table
 from forumlens.streaming.incremental import current_state, maintain_aggregate, stream_table
@@ -105,7 +105,7 @@ def negative_votes_by_period_stream(spark: SparkSession, votes_source: str, post
                      F.count(F.lit(1)).alias("Votes")))
     current = _run(spark, per_post, ["PostId"], work_dir)
     ranked = join_titled_posts(posts, current.where(F.col("DuringCOVIDVotes") > 0))
-    return top_k(ranked, k, list(RANKING))
+    return top_k(ranked, k, ranking())
 
 
 # --- jobs over a table folder: the table file is the stream's only input ---
