@@ -6,9 +6,12 @@ from forumlens.operators.compare import (
     table_diff_coerced,
     widen_to_common_types,
 )
+from forumlens.operators.heavy_hitters import top_frequent_items
 from forumlens.operators.relational import (
     conditional_pivot,
+    group_aggregate,
     join_null_safe,
+    join_with_suffixes,
     relocate_after,
     select_by_position,
     share_of_group,
@@ -19,12 +22,15 @@ from forumlens.operators.relational import (
 __all__ = [
     "bag_difference_counts",
     "conditional_pivot",
+    "group_aggregate",
     "join_null_safe",
+    "join_with_suffixes",
     "relocate_after",
     "select_by_position",
     "share_of_group",
     "table_diff",
     "table_diff_coerced",
+    "top_frequent_items",
     "top_k",
     "top_rows_per_group",
     "widen_to_common_types",

@@ -101,3 +101,39 @@ def join_null_safe(left: DataFrame, right: DataFrame,
         c = left[lk].eqNullSafe(right[rk])
         cond = c if cond is None else cond & c
     return left.join(right, cond, how)
+
+
+def join_with_suffixes(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]],
+                       suffixes: tuple[str, str] = ("_left", "_right"),
+                       how: str = "inner") -> DataFrame:
+    """Equi-join that keeps both copies of clashing non-key columns.
+
+    Columns present on both sides (other than the join keys) get the two
+    suffixes; the right-hand key columns are dropped, so each key appears
+    once under its left-hand name.
+    """
+    lkeys = [lk for lk, _ in on]
+    rkeys = [rk for _, rk in on]
+    clash = (set(left.columns) - set(lkeys)) & (set(right.columns) - set(rkeys))
+    l2 = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
+    r2 = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
+    r_renamed = {rk: f"__key{i}" for i, rk in enumerate(rkeys)}
+    r2 = r2.withColumnsRenamed(r_renamed)
+    cond = None
+    for lk, rk in on:
+        c = l2[lk] == r2[r_renamed[rk]]
+        cond = c if cond is None else cond & c
+    return l2.join(r2, cond, how).drop(*r_renamed.values())
+
+
+def group_aggregate(df: DataFrame, by: Sequence[str], column: str, reducer,
+                    name: str | None = None) -> DataFrame:
+    """Reduce ``column`` within each group with the caller's reducer.
+
+    ``reducer`` is either a function from a Column to an aggregate Column
+    (``F.sum``, ``F.max``, ...), which stays inside generated code with
+    partial aggregation, or a grouped-aggregate pandas UDF for logic Spark
+    has no built-in for (it receives one group's values as a Series).
+    """
+    out = name or column
+    return df.groupBy(*by).agg(reducer(F.col(column)).alias(out))

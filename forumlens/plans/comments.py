@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions.dates import date_year
-from forumlens.operators.relational import join_null_safe, top_k, top_rows_per_group
+from forumlens.operators.relational import top_k, top_rows_per_group
 from forumlens.sources.tables import read_table
 
 QUESTION = 1
@@ -94,8 +94,9 @@ def owner_comments_null_safe(posts: DataFrame, comments: DataFrame) -> DataFrame
     """
     per_commenter = comments.groupBy("PostId", "UserId").agg(F.count(F.lit(1)).alias("n"))
     owned = posts.select(F.col("Id").alias("PId"), "OwnerUserId")
-    joined = join_null_safe(owned, per_commenter,
-                            [("PId", "PostId"), ("OwnerUserId", "UserId")])
+    same_post = owned["PId"] == per_commenter["PostId"]
+    same_person = owned["OwnerUserId"].eqNullSafe(per_commenter["UserId"])
+    joined = owned.join(per_commenter, same_post & same_person, "inner")
     return joined.select(F.col("PId").alias("PostId"), "OwnerUserId",
                          F.col("n").alias("OwnerComments"))
 

@@ -71,19 +71,36 @@ def unparsable_dates(tables: dict[str, DataFrame],
 
 # --- repeated ids -----------------------------------------------------------
 
+def row_fingerprints(df: DataFrame) -> list:
+    """Two independent 64-bit hashes of a whole row.
+
+    Spark's hashes skip null fields, so a mask of which fields are null is
+    hashed too: rows that differ only in where their nulls are still differ.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    null_mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return [F.xxhash64(null_mask, *cols), F.xxhash64(F.lit("second"), null_mask, *cols)]
+
+
 def repeated_ids(df: DataFrame, table: str) -> DataFrame:
     """Ids held by more than one row, with copies and whether they are equal.
 
-    The smallest and largest whole row per Id are equal exactly when all the
-    Id's rows are equal (nulls compare equal inside a struct); both are
-    reduced per partition before the shuffle.
+    Rows of one Id are equal exactly when both whole-row fingerprints agree
+    (two independent 64-bit hashes: a false "equal" needs a collision in
+    both).  Only the Id, a count and four longs are shuffled -- never the
+    rows themselves, whose text columns can be very large -- and the partial
+    aggregate combines copies before the shuffle.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return (df.groupBy("Id")
-            .agg(F.count(F.lit(1)).alias("Copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+    h1, h2 = row_fingerprints(df)
+    return (df.select("Id", h1.alias("h1"), h2.alias("h2"))
+            .groupBy("Id")
+            .agg(F.count(F.lit(1)).alias("Copies"),
+                 F.min("h1").alias("lo1"), F.max("h1").alias("hi1"),
+                 F.min("h2").alias("lo2"), F.max("h2").alias("hi2"))
             .where(F.col("Copies") > 1)
             .select(F.lit(table).alias("Table"), "Id", "Copies",
-                    F.col("lo").eqNullSafe(F.col("hi")).alias("Identical")))
+                    ((F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2")))
+                    .alias("Identical")))
 
 
 def repeated_rows_report(tables: dict[str, DataFrame]) -> DataFrame:

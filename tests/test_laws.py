@@ -83,3 +83,11 @@ def test_answers_do_not_depend_on_partitioning(t):
         votes.negative_votes_by_period(t["posts"], t["votes"]).collect()
     assert sorted(badges.top_badge_per_year(shuffled["badges"]).collect()) == \
         sorted(badges.top_badge_per_year(t["badges"]).collect())
+
+
+def test_repeated_rows_report_tells_copies_from_different_rows(spark):
+    df = spark.createDataFrame(
+        [(1, "a", None), (1, "a", None), (2, None, "a"), (2, "a", None), (3, "x", "y"),
+         (4, "b", "c"), (4, "b", "c"), (4, "b", "d")], "Id bigint, p string, q string")
+    got = sorted(tuple(r) for r in quality.repeated_ids(df, "t").collect())
+    assert got == [("t", 1, 2, True), ("t", 2, 2, False), ("t", 4, 3, False)]

@@ -131,3 +131,28 @@ def test_top_frequent_items_with_fewer_items_than_k(spark):
     df = spark.createDataFrame([(5,), (5,), (6,)], "item bigint")
     got = sorted((r.item, r.Count) for r in top_frequent_items(df, "item", 20).collect())
     assert got == [(5, 2), (6, 1)]
+
+
+def test_join_with_suffixes_keeps_both_clashing_columns(spark):
+    from forumlens.operators.relational import join_with_suffixes
+    posts = spark.createDataFrame([(10, 1, "2020"), (11, 2, "2021")], "Id bigint, Owner bigint, Date string")
+    users = spark.createDataFrame([(1, "2010", "Ann")], "Id bigint, Date string, Name string")
+    out = join_with_suffixes(posts, users, [("Owner", "Id")], (".post", ".user"))
+    # The right-hand key is dropped, so the left's Id does not clash.
+    assert out.columns == ["Id", "Owner", "Date.post", "Date.user", "Name"]
+    assert [tuple(r) for r in out.collect()] == [(10, 1, "2020", "2010", "Ann")]
+
+
+def test_group_aggregate_with_builtin_and_pandas_reducers(spark):
+    import pandas as pd
+
+    from forumlens.operators.relational import group_aggregate
+
+    @F.pandas_udf("long")
+    def total(values: pd.Series) -> int:
+        return int(values.sum())
+
+    df = spark.createDataFrame([(1, 3), (1, 4), (2, 5), (2, None)], "k bigint, v bigint")
+    builtin = sorted(tuple(r) for r in group_aggregate(df, ["k"], "v", F.sum, "s").collect())
+    pandas = sorted(tuple(r) for r in group_aggregate(df, ["k"], "v", total, "s").collect())
+    assert builtin == pandas == [(1, 7), (2, 5)]
