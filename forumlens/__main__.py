@@ -15,6 +15,8 @@ import sys
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="forumlens")
+    parser.add_argument("--large-data", action="store_true",
+                        help="wide adaptive shuffles and RocksDB state for very large inputs")
     sub = parser.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list", help="list the job names")
     run = sub.add_parser("run", help="run a job and show or store its answer")
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from forumlens.session import build_session
 
-    spark = build_session()
+    spark = build_session(large_data=args.large_data)
     if args.cmd == "run":
         df = JOBS[args.name](spark, args.tables_dir)
         if args.out:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from forumlens.operators.relational import top_rows_per_group
 
+# 2^20 buckets per hash row: a heavy-bucket filter table is at most 8 MiB.
 DEFAULT_WIDTH = 1 << 20
 DEFAULT_DEPTH = 3
 
@@ -66,7 +67,11 @@ def top_frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str] =
     # 2. A lower bound on each group's k-th highest count.
     first_row = sketch.where(F.col("row") == 0).select(*groups, F.col("bucket").alias("__b0"), "n")
     heaviest = top_rows_per_group(first_row, groups, [F.desc("n"), F.asc("__b0")], n=probe)
-    probed = (rows.join(heaviest.select(*groups, "__b0"), [*groups, "__b0"], "left_semi")
+    probe_keys = heaviest.select(*groups, "__b0")
+    if not groups:
+        # At most ``probe`` buckets: small by construction.
+        probe_keys = F.broadcast(probe_keys)
+    probed = (rows.join(probe_keys, [*groups, "__b0"], "left_semi")
               .groupBy(*groups, item).agg(F.count(F.lit(1)).alias("n")))
     kth = top_rows_per_group(probed, groups, [F.desc("n"), F.asc(item)], n=k, rank_col="r")
     bound = kth.groupBy(*groups).agg(
@@ -77,6 +82,10 @@ def top_frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str] =
     kept = rows
     for i in range(depth):
         cells = heavy.where(F.col("row") == i).select(*groups, F.col("bucket").alias(f"__b{i}"))
+        if not groups:
+            # One hash row holds at most ``width`` buckets (8 bytes each), so
+            # the filter table has a fixed upper size whatever the input.
+            cells = F.broadcast(cells)
         kept = kept.join(cells, [*groups, f"__b{i}"], "left_semi")
     exact = kept.groupBy(*groups, item).agg(F.count(F.lit(1)).alias(count_col))
     top = top_rows_per_group(exact, groups, [F.desc(count_col), F.asc(item)], n=k)

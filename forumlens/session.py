@@ -8,14 +8,36 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for very large inputs: start every shuffle wide and let adaptive
+# execution merge small partitions to about the advisory size, so a stage
+# neither spills from oversized partitions nor drowns in tiny tasks; split
+# skewed join partitions; read Parquet in splits that fit a task's memory;
+# keep large streaming state in RocksDB rather than on the JVM heap.
+LARGE_DATA_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "forumlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on (the default in Spark 4)."""
+                  shuffle_partitions: int | None = None,
+                  large_data: bool = False) -> SparkSession:
+    """A session with adaptive execution on (the default in Spark 4);
+    ``large_data`` adds ``LARGE_DATA_CONF``."""
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if large_data:
+        for key, value in LARGE_DATA_CONF.items():
+            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
