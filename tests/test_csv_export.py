@@ -87,3 +87,16 @@ def test_stored_tables_round_trip_through_csv(spark, data_root, tmp_path):
                             if t == "string" else F.col(c) for c, t in src.dtypes])
     assert stored.exceptAll(expected).count() == 0
     assert expected.exceptAll(stored).count() == 0
+
+
+def test_records_with_wrong_field_counts_are_quarantined(spark, tmp_path):
+    _write(tmp_path / "badges", "part-0.csv.gz", [
+        BADGES_HEADER,
+        "1,7,Teacher,2019-06-01,3,true",
+        "2,7,Extra,2019-06-01,3,true,surplus",
+        "3,7,Short",
+    ])
+    got = {r.Id: r.Reason for r in read_export(spark, str(tmp_path / "badges"), "badges").collect()}
+    assert got[1] is None
+    assert got[2].startswith("malformed record")
+    assert got[3].startswith("malformed record")
