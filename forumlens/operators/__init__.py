@@ -9,6 +9,7 @@ from forumlens.operators.compare import (
 from forumlens.operators.heavy_hitters import top_frequent_items
 from forumlens.operators.relational import (
     conditional_pivot,
+    full_outer_merge,
     group_aggregate,
     join_null_safe,
     join_with_suffixes,
@@ -22,6 +23,7 @@ from forumlens.operators.relational import (
 __all__ = [
     "bag_difference_counts",
     "conditional_pivot",
+    "full_outer_merge",
     "group_aggregate",
     "join_null_safe",
     "join_with_suffixes",

@@ -137,3 +137,20 @@ def group_aggregate(df: DataFrame, by: Sequence[str], column: str, reducer,
     """
     out = name or column
     return df.groupBy(*by).agg(reducer(F.col(column)).alias(out))
+
+
+def full_outer_merge(frames: Sequence[DataFrame], key: str, fill: object | None = None) -> DataFrame:
+    """Full outer join of several frames on one key column, the key merged.
+
+    Every key present in any frame gets one row; columns of frames that
+    lack the key are null, or ``fill`` when given.  When the frames are
+    splits of one table, a single conditional aggregate
+    (``conditional_pivot``) gives the same rows with one shuffle instead of
+    one per join, and is what the queries use.
+    """
+    merged = frames[0]
+    for other in frames[1:]:
+        merged = merged.join(other, key, "full")
+    if fill is not None:
+        merged = merged.fillna(fill, subset=[c for c in merged.columns if c != key])
+    return merged

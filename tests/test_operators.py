@@ -156,3 +156,16 @@ def test_group_aggregate_with_builtin_and_pandas_reducers(spark):
     builtin = sorted(tuple(r) for r in group_aggregate(df, ["k"], "v", F.sum, "s").collect())
     pandas = sorted(tuple(r) for r in group_aggregate(df, ["k"], "v", total, "s").collect())
     assert builtin == pandas == [(1, 7), (2, 5)]
+
+
+def test_full_outer_merge_of_splits_equals_the_pivot(spark):
+    from forumlens.operators.relational import full_outer_merge
+
+    rows = [(1, "before"), (1, "during"), (1, "during"), (2, "after"), (3, "during")]
+    df = spark.createDataFrame(rows, "PostId bigint, period string")
+    splits = [df.where(F.col("period") == p).groupBy("PostId").agg(F.count(F.lit(1)).alias(name))
+              for p, name in (("before", "B"), ("during", "D"), ("after", "A"))]
+    merged = full_outer_merge(splits, "PostId", fill=0).select("PostId", "B", "D", "A")
+    pivot = conditional_pivot(df, ["PostId"], "period", [("before", "B"), ("during", "D"), ("after", "A")])
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, pivot.collect())) == \
+        [(1, 1, 2, 0), (2, 0, 0, 1), (3, 0, 1, 0)]
