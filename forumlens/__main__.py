@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     conv.add_argument("export_dir")
     conv.add_argument("out_dir")
     conv.add_argument("checkpoint_dir")
-    conv.add_argument("--max-files-per-trigger", type=int, default=None)
+    conv.add_argument("--max-files-per-trigger", type=int, default=256)
     sql = sub.add_parser("sql", help="run SQL over the five tables")
     sql.add_argument("tables_dir")
     sql.add_argument("statement")

@@ -23,18 +23,21 @@ def answer_acceptance_per_year(posts: DataFrame) -> DataFrame:
     """Per question-creation year: questions, those whose accepted answer is
     an existing post, and that share.
 
-    Accepted ids are looked up among the post ids with a left join, so a
-    question pointing at a deleted answer does not count as accepted.
+    Most questions have no accepted answer; joining them on a null key would
+    send them all to one partition.  So only non-null ids meet the post ids
+    (a semi-join), and the per-year counts of both sides meet at the end.
     """
-    ids = posts.select(F.col("Id").alias("AcceptedAnswerId")).distinct() \
-        .withColumn("exists", F.lit(True))
-    q = (_questions(posts)
-         .select(date_year("CreationDate").alias("Year"), "AcceptedAnswerId")
-         .where(F.col("Year").isNotNull())
-         .join(ids, "AcceptedAnswerId", "left"))
-    return (q.groupBy("Year")
-            .agg(F.count(F.lit(1)).alias("Questions"),
-                 F.count_if(F.col("exists").isNotNull()).alias("Accepted"))
+    dated = (_questions(posts)
+             .select(date_year("CreationDate").alias("Year"), "AcceptedAnswerId")
+             .where(F.col("Year").isNotNull()))
+    totals = dated.groupBy("Year").agg(F.count(F.lit(1)).alias("Questions"))
+    ids = posts.select(F.col("Id").alias("AcceptedAnswerId"))
+    accepted = (dated.where(F.col("AcceptedAnswerId").isNotNull())
+                .join(ids, "AcceptedAnswerId", "left_semi")
+                .groupBy("Year").agg(F.count(F.lit(1)).alias("Accepted")))
+    return (totals.join(accepted, "Year", "left")
+            .select("Year", "Questions",
+                    F.coalesce("Accepted", F.lit(0).cast("long")).alias("Accepted"))
             .withColumn("Share", F.col("Accepted") / F.col("Questions")))
 
 

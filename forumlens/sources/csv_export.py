@@ -35,6 +35,11 @@ from forumlens.schemas import TABLES
 CORRUPT = "_corrupt_record"
 REASON = "Reason"
 
+# Files per micro-batch.  Each batch is persisted while its table and
+# quarantine rows are written, so the bound keeps a batch's footprint to a
+# few hundred files however large the export is.
+DEFAULT_FILES_PER_BATCH = 256
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",   # quoted fields may hold line breaks
@@ -125,7 +130,8 @@ def _write_batch(table_path: str, quarantine_path: str, schema: StructType):
 
 
 def ingest_table(spark: SparkSession, export_path: str, out_root: str, table: str,
-                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                 checkpoint: str,
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Convert one table's CSV export into ``out_root/<table>.parquet``.
 
     Quarantined records go to ``out_root/<table>_quarantine.parquet`` with
@@ -153,7 +159,7 @@ def ingest_table(spark: SparkSession, export_path: str, out_root: str, table: st
 
 def convert_export(spark: SparkSession, export_dir: str, out_root: str,
                    checkpoint_root: str, tables=tuple(TABLES),
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Convert the export folders ``export_dir/<table>/`` of all five tables.
 
     Each table has its own checkpoint under ``checkpoint_root``, so a run
