@@ -1,11 +1,21 @@
 """Streaming forms of the five report answers.
 
-Each keeps the smallest running aggregate its answer needs -- rows per
-year, views per owner, comment scores per post, badge counts per year and
-name, negative votes per post and period -- and derives the answer from the
-current values with the same code as the batch query.  The static tables
-(users, posts) are joined when the answer is read, so a late-arriving post
-or user is never missed.
+Each answer is split in two:
+
+* ``*_updates(stream)`` -- the smallest running aggregate the answer needs
+  (rows per year, views per owner, comment scores per post, badge counts per
+  year and name, negative votes per post and period), as a streaming
+  DataFrame for ``maintain_aggregate``;
+* ``*_answer(current, ...)`` -- the answer from the aggregate's current
+  values, with the same code as the batch query.  The static tables (users,
+  posts) are joined when the answer is read, so a late-arriving post or
+  user is never missed.
+
+``*_stream(...)`` runs the update query until everything present has been
+processed (resuming from ``work_dir`` if it ran before) and returns the
+answer.  For a query that keeps running, start ``maintain_aggregate`` with
+``available_now=False`` and read ``current_state`` whenever an answer is
+needed.
 """
 
 from __future__ import annotations
@@ -30,55 +40,94 @@ from forumlens.session import fresh_work_dir
 from forumlens.sources.tables import read_table
 from forumlens.streaming.incremental import current_state, maintain_aggregate, stream_table
 
+# Key columns of each running aggregate.
+KEYS = {
+    "posts_per_year": ["Year"],
+    "top_badge_per_year": ["Year", "Name"],
+    "top_users_by_views": ["OwnerUserId"],
+    "top_questions_by_comment_score": ["PostId"],
+    "negative_votes_by_period": ["PostId"],
+}
 
-def _run(spark: SparkSession, aggregate: DataFrame, keys: list[str], work_dir: str) -> DataFrame:
+
+def _run(spark: SparkSession, updates: DataFrame, keys: list[str], work_dir: str) -> DataFrame:
     out = f"{work_dir.rstrip('/')}/state"
-    maintain_aggregate(aggregate, f"{work_dir.rstrip('/')}/checkpoint", out)
+    maintain_aggregate(updates, f"{work_dir.rstrip('/')}/checkpoint", out)
     return current_state(spark, out, keys)
 
 
+# --- posts per year ---------------------------------------------------------
+
+def posts_per_year_updates(posts: DataFrame) -> DataFrame:
+    return (posts.select(date_year("CreationDate").alias("Year"))
+            .groupBy("Year").agg(F.count(F.lit(1)).alias("TotalNumber")))
+
+
+def posts_per_year_answer(current: DataFrame) -> DataFrame:
+    return current.select("Year", "TotalNumber")
+
+
 def posts_per_year_stream(spark: SparkSession, posts_source: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Posts per creation year over a stream of posts files."""
-    posts = stream_table(spark, posts_source, "posts", max_files_per_trigger)
-    counts = (posts.select(date_year("CreationDate").alias("Year"))
-              .groupBy("Year").agg(F.count(F.lit(1)).alias("TotalNumber")))
-    return _run(spark, counts, ["Year"], work_dir)
+    updates = posts_per_year_updates(stream_table(spark, posts_source, "posts",
+                                                  max_files_per_trigger))
+    return posts_per_year_answer(_run(spark, updates, KEYS["posts_per_year"], work_dir))
+
+
+# --- leading badge per year -------------------------------------------------
+
+def top_badge_per_year_updates(badges: DataFrame) -> DataFrame:
+    return (badges.select("Name", date_year("Date").alias("Year"))
+            .where(F.col("Year").isNotNull())
+            .groupBy("Year", "Name").agg(F.count(F.lit(1)).alias("Count")))
+
+
+def top_badge_per_year_answer(current: DataFrame) -> DataFrame:
+    return top_badge_from_counts(current)
 
 
 def top_badge_per_year_stream(spark: SparkSession, badges_source: str, work_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each year's leading badge and its share over a stream of awards."""
-    badges = stream_table(spark, badges_source, "badges", max_files_per_trigger)
-    counts = (badges.select("Name", date_year("Date").alias("Year"))
-              .where(F.col("Year").isNotNull())
-              .groupBy("Year", "Name").agg(F.count(F.lit(1)).alias("Count")))
-    return top_badge_from_counts(_run(spark, counts, ["Year", "Name"], work_dir))
+    updates = top_badge_per_year_updates(stream_table(spark, badges_source, "badges",
+                                                      max_files_per_trigger))
+    return top_badge_per_year_answer(_run(spark, updates, KEYS["top_badge_per_year"], work_dir))
 
 
-def top_users_by_views_stream(spark: SparkSession, posts_source: str, users: DataFrame,
-                              work_dir: str, k: int = 10,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``k`` most viewed askers over a stream of posts."""
-    posts = stream_table(spark, posts_source, "posts", max_files_per_trigger)
-    per_owner = (posts.where((F.col("PostTypeId") == 1) & F.col("OwnerUserId").isNotNull())
-                 .groupBy("OwnerUserId")
-                 .agg(F.count(F.lit(1)).alias("Questions"), F.sum("ViewCount").alias("TotalViews")))
-    current = _run(spark, per_owner, ["OwnerUserId"], work_dir)
+# --- most viewed askers -----------------------------------------------------
+
+def top_users_by_views_updates(posts: DataFrame) -> DataFrame:
+    return (posts.where((F.col("PostTypeId") == 1) & F.col("OwnerUserId").isNotNull())
+            .groupBy("OwnerUserId")
+            .agg(F.count(F.lit(1)).alias("Questions"), F.sum("ViewCount").alias("TotalViews")))
+
+
+def top_users_by_views_answer(current: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     joined = (users.select("Id", "DisplayName")
               .join(current, F.col("Id") == F.col("OwnerUserId"), "inner")
               .select("Id", "DisplayName", "TotalViews"))
     return top_k(joined, k, [F.desc_nulls_last("TotalViews"), F.asc("Id")])
 
 
-def top_questions_by_comment_score_stream(spark: SparkSession, comments_source: str,
-                                          posts: DataFrame, users: DataFrame, work_dir: str,
-                                          k: int = 10,
-                                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``k`` questions with the best comment totals over a stream of comments."""
-    comments = stream_table(spark, comments_source, "comments", max_files_per_trigger)
-    totals = comments.groupBy("PostId").agg(F.sum("Score").alias("CommentsTotalScore"))
-    current = _run(spark, totals, ["PostId"], work_dir)
+def top_users_by_views_stream(spark: SparkSession, posts_source: str, users: DataFrame,
+                              work_dir: str, k: int = 10,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``k`` most viewed askers over a stream of posts."""
+    updates = top_users_by_views_updates(stream_table(spark, posts_source, "posts",
+                                                      max_files_per_trigger))
+    current = _run(spark, updates, KEYS["top_users_by_views"], work_dir)
+    return top_users_by_views_answer(current, users, k)
+
+
+# --- best comment scores ----------------------------------------------------
+
+def top_questions_by_comment_score_updates(comments: DataFrame) -> DataFrame:
+    return comments.groupBy("PostId").agg(F.sum("Score").alias("CommentsTotalScore"))
+
+
+def top_questions_by_comment_score_answer(current: DataFrame, posts: DataFrame,
+                                          users: DataFrame, k: int = 10) -> DataFrame:
     questions = (posts.where(F.col("PostTypeId") == 1)
                  .select(F.col("Id").alias("PostId"), "OwnerUserId", "Title",
                          "CommentCount", "ViewCount"))
@@ -90,22 +139,43 @@ def top_questions_by_comment_score_stream(spark: SparkSession, comments_source:
                     "DisplayName", "Reputation", "Location"))
 
 
+def top_questions_by_comment_score_stream(spark: SparkSession, comments_source: str,
+                                          posts: DataFrame, users: DataFrame, work_dir: str,
+                                          k: int = 10,
+                                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``k`` questions with the best comment totals over a stream of comments."""
+    updates = top_questions_by_comment_score_updates(
+        stream_table(spark, comments_source, "comments", max_files_per_trigger))
+    current = _run(spark, updates, KEYS["top_questions_by_comment_score"], work_dir)
+    return top_questions_by_comment_score_answer(current, posts, users, k)
+
+
+# --- negative votes by period -----------------------------------------------
+
+def negative_votes_by_period_updates(votes: DataFrame) -> DataFrame:
+    period = vote_period("CreationDate", DURING_YEARS, AFTER_YEARS)
+    return (votes.where(F.col("VoteTypeId").isin(list(NEGATIVE_VOTE_TYPES)))
+            .select("PostId", period.alias("p"))
+            .groupBy("PostId")
+            .agg(F.count_if(F.col("p") == BEFORE).alias("BeforeCOVIDVotes"),
+                 F.count_if(F.col("p") == DURING).alias("DuringCOVIDVotes"),
+                 F.count_if(F.col("p") == AFTER).alias("AfterCOVIDVotes"),
+                 F.count(F.lit(1)).alias("Votes")))
+
+
+def negative_votes_by_period_answer(current: DataFrame, posts: DataFrame, k: int = 20) -> DataFrame:
+    ranked = join_titled_posts(posts, current.where(F.col("DuringCOVIDVotes") > 0))
+    return top_k(ranked, k, ranking())
+
+
 def negative_votes_by_period_stream(spark: SparkSession, votes_source: str, posts: DataFrame,
                                     work_dir: str, k: int = 20,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The negative-vote ranking over a stream of votes against posts."""
-    votes = stream_table(spark, votes_source, "votes", max_files_per_trigger)
-    period = vote_period("CreationDate", DURING_YEARS, AFTER_YEARS)
-    per_post = (votes.where(F.col("VoteTypeId").isin(list(NEGATIVE_VOTE_TYPES)))
-                .select("PostId", period.alias("p"))
-                .groupBy("PostId")
-                .agg(F.count_if(F.col("p") == BEFORE).alias("BeforeCOVIDVotes"),
-                     F.count_if(F.col("p") == DURING).alias("DuringCOVIDVotes"),
-                     F.count_if(F.col("p") == AFTER).alias("AfterCOVIDVotes"),
-                     F.count(F.lit(1)).alias("Votes")))
-    current = _run(spark, per_post, ["PostId"], work_dir)
-    ranked = join_titled_posts(posts, current.where(F.col("DuringCOVIDVotes") > 0))
-    return top_k(ranked, k, ranking())
+    updates = negative_votes_by_period_updates(stream_table(spark, votes_source, "votes",
+                                                            max_files_per_trigger))
+    current = _run(spark, updates, KEYS["negative_votes_by_period"], work_dir)
+    return negative_votes_by_period_answer(current, posts, k)
 
 
 # --- jobs over a table folder: the table file is the stream's only input ---

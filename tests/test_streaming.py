@@ -99,3 +99,29 @@ def test_rerun_without_new_rows_changes_nothing(spark, tmp_path, odd):
     work = str(tmp_path / "work")
     first = _bag(posts_per_year_stream(spark, f"{source}/*/*.parquet", work))
     assert _bag(posts_per_year_stream(spark, f"{source}/*/*.parquet", work)) == first
+
+
+def test_a_running_stream_answers_while_rows_arrive(spark, tmp_path, odd):
+    from forumlens.streaming.incremental import current_state, maintain_aggregate, stream_table
+    from forumlens.streaming.report_streams import (
+        KEYS,
+        negative_votes_by_period_answer,
+        negative_votes_by_period_updates,
+    )
+
+    paths = _split_shuffled(spark, odd["votes"], str(tmp_path / "parts"), parts=3)
+    source, out = str(tmp_path / "source"), str(tmp_path / "state")
+    _arrive(spark, paths, source, 1)
+    updates = negative_votes_by_period_updates(
+        stream_table(spark, f"{source}/*/*.parquet", "votes"))
+    query = maintain_aggregate(updates, str(tmp_path / "ck"), out, available_now=False,
+                               processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _arrive(spark, paths, source, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    answer = negative_votes_by_period_answer(
+        current_state(spark, out, KEYS["negative_votes_by_period"]), odd["posts"])
+    assert answer.collect() == negative_votes_by_period(odd["posts"], odd["votes"]).collect()
