@@ -49,12 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     It comes from the session (``spark.checkpoint.dir`` or the folder set on
-    the SparkContext).  There is deliberately no fallback to a machine-local
-    folder: executors on other hosts could not see it.
+    the SparkContext).  On a cluster there is deliberately no fallback to a
+    machine-local folder, which executors on other hosts could not see.  A
+    local-mode session (driver and executors in one process) without a
+    setting gets a temporary folder, set on its SparkContext.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir (or call "
