@@ -10,10 +10,10 @@ both and compares the results.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def answer_sql(name: str) -> str:
     """The plain-SQL statement of a query's answer, for cross-checking."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def has_reference_sql(name: str) -> bool:
+def has_answer_sql(name: str) -> bool:
     return resources.files(__package__).joinpath(f"{name}.sql").is_file()
