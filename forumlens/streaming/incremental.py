@@ -29,8 +29,12 @@ BATCH = "batch"
 
 def stream_table(spark: SparkSession, path: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder (or glob) of one table's rows, read as a stream."""
-    reader = spark.readStream.schema(TABLES[table])
+    """A Parquet folder (or glob) of one table's rows, read as a stream.
+
+    Files are found recursively without partition inference, so a converted
+    table's ``batch=<id>`` folders are read as plain rows of the table.
+    """
+    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -100,3 +100,20 @@ def test_records_with_wrong_field_counts_are_quarantined(spark, tmp_path):
     assert got[1] is None
     assert got[2].startswith("malformed record")
     assert got[3].startswith("malformed record")
+
+
+def test_jobs_read_converted_tables(spark, data_root, tmp_path):
+    from forumlens.catalog import JOBS
+
+    for table in ("posts", "votes"):
+        src = spark.read.parquet(f"{data_root}/odd/{table}.parquet")
+        (src.repartition(3).write.option("header", True).option("escape", '"')
+            .option("nullValue", "NA").option("compression", "gzip")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(str(tmp_path / "export" / table)))
+    tables = str(tmp_path / "tables")
+    convert_export(spark, str(tmp_path / "export"), tables, str(tmp_path / "ck"),
+                   tables=("posts", "votes"), max_files_per_trigger=1).collect()
+    expected = JOBS["negative_votes_by_period"](spark, f"{data_root}/odd").collect()
+    assert JOBS["negative_votes_by_period"](spark, tables).collect() == expected
+    assert JOBS["negative_votes_by_period_stream"](spark, tables).collect() == expected
