@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.operators.relational import top_rows_per_group
+from forumlens.operators.relational import top_k, top_rows_per_group
 
 # 2^20 buckets per hash row: a heavy-bucket filter table is at most 8 MiB.
 DEFAULT_WIDTH = 1 << 20
@@ -49,6 +49,14 @@ def bucket_sketch(rows: DataFrame, groups: Sequence[str], depth: int) -> DataFra
             .groupBy(*groups, "row", "bucket").agg(F.count(F.lit(1)).alias("n")))
 
 
+def _first_rows(df: DataFrame, groups: list[str], order: list, n: int) -> DataFrame:
+    """The first ``n`` rows per group; without groups a bounded sort (no
+    window, so nothing is gathered into a single window partition)."""
+    if groups:
+        return top_rows_per_group(df, groups, order, n=n)
+    return top_k(df, n, order)
+
+
 def top_frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str] = (),
                        width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
                        probe: int | None = None, count_col: str = "Count",
@@ -66,16 +74,16 @@ def top_frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str] =
 
     # 2. A lower bound on each group's k-th highest count.
     first_row = sketch.where(F.col("row") == 0).select(*groups, F.col("bucket").alias("__b0"), "n")
-    heaviest = top_rows_per_group(first_row, groups, [F.desc("n"), F.asc("__b0")], n=probe)
+    heaviest = _first_rows(first_row, groups, [F.desc("n"), F.asc("__b0")], probe)
     probe_keys = heaviest.select(*groups, "__b0")
     if not groups:
         # At most ``probe`` buckets: small by construction.
         probe_keys = F.broadcast(probe_keys)
     probed = (rows.join(probe_keys, [*groups, "__b0"], "left_semi")
               .groupBy(*groups, item).agg(F.count(F.lit(1)).alias("n")))
-    kth = top_rows_per_group(probed, groups, [F.desc("n"), F.asc(item)], n=k, rank_col="r")
+    kth = _first_rows(probed, groups, [F.desc("n"), F.asc(item)], k)
     bound = kth.groupBy(*groups).agg(
-        F.when(F.max("r") >= k, F.min("n")).otherwise(F.lit(1)).alias("bound"))
+        F.when(F.count(F.lit(1)) >= k, F.min("n")).otherwise(F.lit(1)).alias("bound"))
 
     # 3. Keep rows whose bucket is heavy in every hash row; count exactly.
     heavy = _heavy_cells(sketch, bound, groups)
@@ -88,7 +96,7 @@ def top_frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str] =
             cells = F.broadcast(cells)
         kept = kept.join(cells, [*groups, f"__b{i}"], "left_semi")
     exact = kept.groupBy(*groups, item).agg(F.count(F.lit(1)).alias(count_col))
-    top = top_rows_per_group(exact, groups, [F.desc(count_col), F.asc(item)], n=k)
+    top = _first_rows(exact, groups, [F.desc(count_col), F.asc(item)], k)
     if with_group_totals:
         totals = first_row.groupBy(*groups).agg(F.sum("n").alias("GroupTotal"))
         top = top.join(totals, groups, "inner") if groups else _attach_total(top, totals)
