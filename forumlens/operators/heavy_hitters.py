@@ -17,7 +17,12 @@ cost of a top-k query.  This operator shuffles far less:
    heavy can matter.  Those rows are counted exactly per item and ranked.
 
 The answer and its counts are exact; the sketch only decides which items are
-worth counting.  When ``L`` is small next to the average bucket load, few
+worth counting.
+
+The sketch, the bounds and the heavy cells are small by construction and are
+each used several times, so they are checkpointed to the shared checkpoint
+folder once (three small jobs) instead of being recomputed from the input
+in every place they are used; the input itself is read three times in all.  When ``L`` is small next to the average bucket load, few
 rows are filtered out and the cost falls back to that of an exact count,
 never to a wrong answer.
 """
@@ -30,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.operators.relational import top_k, top_rows_per_group
+from forumlens.session import checkpoint_root
 
 # 2^20 buckets per hash row: a heavy-bucket filter table is at most 8 MiB.
 DEFAULT_WIDTH = 1 << 20
@@ -69,8 +75,9 @@ def top_frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str] =
     """
     groups = list(groups)
     probe = probe or 4 * k
+    checkpoint_root(df.sparkSession)  # fail early without a shared folder
     rows = df.where(F.col(item).isNotNull()).select(*groups, item, *_buckets(item, depth, width))
-    sketch = bucket_sketch(rows, groups, depth)
+    sketch = bucket_sketch(rows, groups, depth).checkpoint()
 
     # 2. A lower bound on each group's k-th highest count.
     first_row = sketch.where(F.col("row") == 0).select(*groups, F.col("bucket").alias("__b0"), "n")
@@ -83,10 +90,10 @@ def top_frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str] =
               .groupBy(*groups, item).agg(F.count(F.lit(1)).alias("n")))
     kth = _first_rows(probed, groups, [F.desc("n"), F.asc(item)], k)
     bound = kth.groupBy(*groups).agg(
-        F.when(F.count(F.lit(1)) >= k, F.min("n")).otherwise(F.lit(1)).alias("bound"))
+        F.when(F.count(F.lit(1)) >= k, F.min("n")).otherwise(F.lit(1)).alias("bound")).checkpoint()
 
     # 3. Keep rows whose bucket is heavy in every hash row; count exactly.
-    heavy = _heavy_cells(sketch, bound, groups)
+    heavy = _heavy_cells(sketch, bound, groups).checkpoint()
     kept = rows
     for i in range(depth):
         cells = heavy.where(F.col("row") == i).select(*groups, F.col("bucket").alias(f"__b{i}"))
