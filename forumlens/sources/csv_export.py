@@ -34,6 +34,7 @@ from forumlens.schemas import TABLES
 
 CORRUPT = "_corrupt_record"
 REASON = "Reason"
+RAW = "Raw"
 
 # Files per micro-batch.  Each batch is persisted while its table and
 # quarantine rows are written, so the bound keeps a batch's footprint to a
@@ -84,8 +85,9 @@ def _text(raw: Column) -> Column:
 def typed_records(raw: DataFrame, schema: StructType) -> DataFrame:
     """Apply a declared schema by column name to raw text records.
 
-    The result has the declared columns in declared order plus ``Reason``:
-    null for a good record, else why the record does not fit.
+    The result has the declared columns in declared order, ``Reason`` (null
+    for a good record, else why the record does not fit), ``Raw`` (the
+    record's fields as read, for review) and the corrupt-record text.
     """
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
@@ -102,8 +104,9 @@ def typed_records(raw: DataFrame, schema: StructType) -> DataFrame:
         problems.append(F.when(bad, F.concat(F.lit(f"{f.name}: not {kind}: "), r)))
     malformed = F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed record"))
     reason = F.concat_ws("; ", malformed, *problems)
+    fields = F.struct(*[F.col(f"`{c}`") for c in raw.columns if c != CORRUPT])
     return raw.select(*cols, F.when(reason != "", reason).alias(REASON),
-                      F.col(CORRUPT))
+                      fields.alias(RAW), F.col(CORRUPT))
 
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -120,7 +123,7 @@ def _write_batch(table_path: str, quarantine_path: str, schema: StructType):
         batch = batch.persist()
         try:
             good = batch.where(F.col(REASON).isNull()).select(*names)
-            bad = batch.where(F.col(REASON).isNotNull())
+            bad = batch.where(F.col(REASON).isNotNull()).select(REASON, RAW, CORRUPT)
             # Overwriting this batch's own folder makes a re-run idempotent.
             good.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")

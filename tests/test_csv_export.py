@@ -69,8 +69,9 @@ def test_ingest_resumes_without_losing_or_repeating_rows(spark, tmp_path):
     assert sorted(r.Id for r in again.collect()) == list(range(30))
     # A run with nothing new changes nothing.
     assert ingest_table(spark, str(export), out, "badges", ck).count() == 30
-    quarantine = spark.read.parquet(f"{out}/badges_quarantine.parquet")
-    assert [r.Reason for r in quarantine.collect()] == ["UserId: not a whole number: x"]
+    quarantine = spark.read.parquet(f"{out}/badges_quarantine.parquet").collect()
+    assert [r.Reason for r in quarantine] == ["UserId: not a whole number: x"]
+    assert quarantine[0].Raw.UserId == "x" and quarantine[0].Raw.Name == "Bad"
 
 
 def test_stored_tables_round_trip_through_csv(spark, data_root, tmp_path):
