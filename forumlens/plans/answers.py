@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions.dates import date_year, valid_date
+from forumlens.operators.relational import top_rows_per_group
 from forumlens.sources.tables import read_table
 
 QUESTION, ANSWER = 1, 2
@@ -63,6 +64,47 @@ def answer_count_reconciliation(posts: DataFrame) -> DataFrame:
             .select("PostId", "AnswerCount", "Actual"))
 
 
+def unanswered_questions_per_year(posts: DataFrame) -> DataFrame:
+    """Per question-creation year: questions, those with no answer row
+    present, and those whose stored AnswerCount is 0."""
+    answered = (posts.where((F.col("PostTypeId") == ANSWER) & F.col("ParentId").isNotNull())
+                .select(F.col("ParentId").alias("Id")).distinct().withColumn("has", F.lit(True)))
+    q = (_questions(posts)
+         .select("Id", date_year("CreationDate").alias("Year"), "AnswerCount")
+         .where(F.col("Year").isNotNull())
+         .join(answered, "Id", "left"))
+    return q.groupBy("Year").agg(
+        F.count(F.lit(1)).alias("Questions"),
+        F.count_if(F.col("has").isNull()).alias("Unanswered"),
+        F.count_if(F.col("AnswerCount") == 0).alias("StoredUnanswered"))
+
+
+def question_tags(posts: DataFrame) -> DataFrame:
+    """(question Id, Tag) for every tag of every question, each tag once."""
+    tags = F.array_distinct(F.regexp_extract_all(F.col("Tags"), F.lit(TAG_PATTERN), 1))
+    return _questions(posts).select("Id", F.explode(tags).alias("Tag"))
+
+
+def top_answerers_per_tag(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per tag, the ``k`` users whose answers on questions carrying the tag
+    have the highest total Score (then more answers, then the smaller id).
+
+    Answers are first summed per (question, answerer), so a question with
+    very many answers is one row per answerer before it meets the tags.
+    """
+    per_question = (posts.where((F.col("PostTypeId") == ANSWER) & F.col("ParentId").isNotNull()
+                                & F.col("OwnerUserId").isNotNull())
+                    .groupBy(F.col("ParentId").alias("Id"), F.col("OwnerUserId").alias("UserId"))
+                    .agg(F.count(F.lit(1)).alias("a"), F.sum("Score").alias("s")))
+    per_tag = (per_question.join(question_tags(posts), "Id", "inner")
+               .groupBy("Tag", "UserId")
+               .agg(F.sum("a").alias("Answers"), F.sum("s").alias("Score")))
+    ranked = top_rows_per_group(per_tag, ["Tag"],
+                                [F.desc("Score"), F.desc("Answers"), F.asc("UserId")],
+                                n=k, rank_col="Rank")
+    return ranked.select("Tag", "Rank", "UserId", "Answers", "Score")
+
+
 def clock_seconds(text: Column | str) -> Column:
     """Seconds since 1970-01-01 of a valid date text, its clock time
     included and read without any time zone; null for invalid text.
@@ -118,5 +160,13 @@ def answer_count_reconciliation_job(spark: SparkSession, tables_dir: str) -> Dat
     return answer_count_reconciliation(read_table(spark, tables_dir, "posts"))
 
 
+def unanswered_questions_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unanswered_questions_per_year(read_table(spark, tables_dir, "posts"))
+
+
+def top_answerers_per_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_answerers_per_tag(read_table(spark, tables_dir, "posts"))
+
+
 def first_answer_delay_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_answer_delay_per_year(read_table(spark, tables_dir, "posts"))
