@@ -118,3 +118,14 @@ def test_jobs_read_converted_tables(spark, data_root, tmp_path):
     expected = JOBS["negative_votes_by_period"](spark, f"{data_root}/odd").collect()
     assert JOBS["negative_votes_by_period"](spark, tables).collect() == expected
     assert JOBS["negative_votes_by_period_stream"](spark, tables).collect() == expected
+
+
+def test_backslash_before_closing_quote_is_text(spark, tmp_path):
+    _write(tmp_path / "votes", "part-0.csv.gz", [
+        "Id,PostId,VoteTypeId,CreationDate,UserId,BountyAmount",
+        '1,2,3,"end\\",NA,"NA"',
+        '2,2,3,"a\\""b",,',
+    ])
+    got = {r.Id: r for r in read_export(spark, str(tmp_path / "votes"), "votes").collect()}
+    assert got[1].CreationDate == "end\\" and got[1].BountyAmount is None and got[1].Reason is None
+    assert got[2].CreationDate == 'a\\"b' and got[2].UserId is None
