@@ -129,3 +129,28 @@ def test_backslash_before_closing_quote_is_text(spark, tmp_path):
     got = {r.Id: r for r in read_export(spark, str(tmp_path / "votes"), "votes").collect()}
     assert got[1].CreationDate == "end\\" and got[1].BountyAmount is None and got[1].Reason is None
     assert got[2].CreationDate == 'a\\"b' and got[2].UserId is None
+
+
+def test_a_batch_written_but_not_committed_is_replaced_not_repeated(spark, tmp_path):
+    import os
+
+    export = tmp_path / "export" / "badges"
+    rows = [f"{i},1,B,2020-01-01,1,true" for i in range(20)]
+    _write(export, "part-0.csv.gz", [BADGES_HEADER] + rows[:10])
+    _write(export, "part-1.csv.gz", [BADGES_HEADER] + rows[10:])
+    out, ck = str(tmp_path / "tables"), tmp_path / "ck"
+    assert ingest_table(spark, str(export), out, "badges", str(ck), max_files_per_trigger=1).count() == 20
+    # Simulate a stop after the last batch wrote its files but before the
+    # stream recorded the batch as done: drop that batch's commit marker.
+    commits = sorted((ck / "commits").iterdir(), key=lambda p: int(p.name) if p.name.isdigit() else -1)
+    last = [p for p in commits if p.name.isdigit()][-1]
+    batch_dir = tmp_path / "tables" / "badges.parquet" / f"batch={last.name}"
+    before = sorted(f.name for f in batch_dir.iterdir() if f.name.startswith("part-"))
+    os.remove(last)
+    crc = last.parent / f".{last.name}.crc"
+    if crc.exists():
+        os.remove(crc)
+    again = ingest_table(spark, str(export), out, "badges", str(ck), max_files_per_trigger=1)
+    after = sorted(f.name for f in batch_dir.iterdir() if f.name.startswith("part-"))
+    assert after != before  # the batch ran again and replaced its own files
+    assert sorted(r.Id for r in again.collect()) == list(range(20))

@@ -125,3 +125,22 @@ def test_a_running_stream_answers_while_rows_arrive(spark, tmp_path, odd):
     answer = negative_votes_by_period_answer(
         current_state(spark, out, KEYS["negative_votes_by_period"]), odd["posts"])
     assert answer.collect() == negative_votes_by_period(odd["posts"], odd["votes"]).collect()
+
+
+def test_a_batch_rerun_after_a_stop_does_not_double_count(spark, tmp_path, odd):
+    import os
+
+    source = str(tmp_path / "source")
+    parts = _split_shuffled(spark, odd["posts"], str(tmp_path / "parts"), parts=2)
+    _arrive(spark, parts, source, 2)
+    work = tmp_path / "work"
+    posts_per_year_stream(spark, f"{source}/*/*.parquet", str(work), 1).collect()
+    # Stop after the last batch wrote its output but before it was committed.
+    commits = work / "checkpoint" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    os.remove(last)
+    crc = commits / f".{last.name}.crc"
+    if crc.exists():
+        os.remove(crc)
+    again = posts_per_year_stream(spark, f"{source}/*/*.parquet", str(work), 1)
+    assert _bag(again) == _bag(posts_per_year(odd["posts"]))
