@@ -35,9 +35,10 @@ def badge_share_per_year(badges: DataFrame) -> DataFrame:
 def top_badge_from_counts(counts: DataFrame) -> DataFrame:
     """Reduce (Year, Name, Count) rows to each year's leading badge.
 
-    The winner is the smallest struct (-Count, Name): the highest count,
-    ties to the smallest name in code-point order (Spark compares strings by
-    their UTF-8 bytes, which orders them by code point).
+    The winner is the smallest struct (~Count, Name) -- bitwise negation
+    reverses the count order without overflow -- so the highest count wins
+    and ties go to the smallest name in code-point order (Spark compares
+    strings by their UTF-8 bytes, which orders them by code point).
     """
     lead = F.min(F.struct(F.bitwise_not(F.col("Count")).alias("k"), F.col("Name").alias("n")))
     per_year = counts.groupBy("Year").agg(lead.alias("lead"), F.sum("Count").alias("total"))
