@@ -48,6 +48,10 @@ CSV_OPTIONS = {
     "escape": '"',         # quotes inside fields are doubled
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
+    # Check every file's header against the columns found in the first one,
+    # so a file with other columns or another order fails instead of being
+    # read into the wrong columns.
+    "enforceSchema": "false",
 }
 
 

@@ -154,3 +154,13 @@ def test_a_batch_written_but_not_committed_is_replaced_not_repeated(spark, tmp_p
     after = sorted(f.name for f in batch_dir.iterdir() if f.name.startswith("part-"))
     assert after != before  # the batch ran again and replaced its own files
     assert sorted(r.Id for r in again.collect()) == list(range(20))
+
+
+def test_a_file_with_other_column_order_is_refused(spark, tmp_path):
+    import pytest
+
+    _write(tmp_path / "badges", "part-0.csv.gz", [BADGES_HEADER, "1,7,Teacher,2019-06-01,3,true"])
+    _write(tmp_path / "badges", "part-1.csv.gz",
+           ["UserId,Id,Name,Date,Class,TagBased", "7,2,Student,2019-06-01,3,true"])
+    with pytest.raises(Exception, match="(?i)header|schema|column"):
+        read_export(spark, str(tmp_path / "badges"), "badges").collect()
