@@ -50,9 +50,11 @@ KEYS = {
 }
 
 
-def _run(spark: SparkSession, updates: DataFrame, keys: list[str], work_dir: str) -> DataFrame:
+def _run(spark: SparkSession, updates: DataFrame, keys: list[str], work_dir: str,
+         snapshot_every: int | None = 100) -> DataFrame:
     out = f"{work_dir.rstrip('/')}/state"
-    maintain_aggregate(updates, f"{work_dir.rstrip('/')}/checkpoint", out)
+    maintain_aggregate(updates, f"{work_dir.rstrip('/')}/checkpoint", out, keys=keys,
+                       snapshot_every=snapshot_every)
     return current_state(spark, out, keys)
 
 

@@ -144,3 +144,39 @@ def test_a_batch_rerun_after_a_stop_does_not_double_count(spark, tmp_path, odd):
         os.remove(crc)
     again = posts_per_year_stream(spark, f"{source}/*/*.parquet", str(work), 1)
     assert _bag(again) == _bag(posts_per_year(odd["posts"]))
+
+
+def test_snapshots_keep_the_answer_and_survive_a_rerun(spark, tmp_path, odd):
+    import os
+
+    from forumlens.streaming.incremental import current_state, maintain_aggregate, stream_table
+    from forumlens.streaming.report_streams import (
+        KEYS,
+        negative_votes_by_period_answer,
+        negative_votes_by_period_updates,
+    )
+
+    paths = _split_shuffled(spark, odd["votes"], str(tmp_path / "parts"), parts=5)
+    source, out, ck = str(tmp_path / "source"), str(tmp_path / "state"), tmp_path / "ck"
+    keys = KEYS["negative_votes_by_period"]
+    expected = negative_votes_by_period(odd["posts"], odd["votes"]).collect()
+
+    def run():
+        updates = negative_votes_by_period_updates(
+            stream_table(spark, f"{source}/*/*.parquet", "votes", max_files_per_trigger=1))
+        maintain_aggregate(updates, str(ck), out, keys=keys, snapshot_every=2)
+        return negative_votes_by_period_answer(current_state(spark, out, keys), odd["posts"])
+
+    _arrive(spark, paths, source, 3)
+    run().collect()
+    _arrive(spark, paths, source, 5)
+    assert run().collect() == expected
+    assert os.path.isdir(f"{out}/snapshots/batch=2") and os.path.isdir(f"{out}/snapshots/batch=4")
+    # Stop after snapshot batch 4 was written but before it was committed.
+    commits = ck / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    os.remove(last)
+    crc = commits / f".{last.name}.crc"
+    if crc.exists():
+        os.remove(crc)
+    assert run().collect() == expected
