@@ -5,6 +5,7 @@
     python -m forumlens report TABLES_DIR OUT_DIR
     python -m forumlens convert EXPORT_DIR OUT_DIR CHECKPOINT_DIR
     python -m forumlens sql TABLES_DIR "SELECT ..."
+    python -m forumlens stream NAME SOURCE WORK_DIR --tables TABLES_DIR [--once]
 """
 
 from __future__ import annotations
@@ -35,6 +36,16 @@ def main(argv: list[str] | None = None) -> int:
     sql = sub.add_parser("sql", help="run SQL over the five tables")
     sql.add_argument("tables_dir")
     sql.add_argument("statement")
+    stream = sub.add_parser("stream", help="keep one report answer current over arriving files")
+    stream.add_argument("name", choices=["posts_per_year", "top_badge_per_year",
+                                         "top_users_by_views", "top_questions_by_comment_score",
+                                         "negative_votes_by_period"])
+    stream.add_argument("source", help="folder or glob of arriving Parquet files")
+    stream.add_argument("work_dir", help="shared folder for the checkpoint and state")
+    stream.add_argument("--tables", help="folder with the posts and users tables")
+    stream.add_argument("--once", action="store_true",
+                        help="process what has arrived, show the answer and stop")
+    stream.add_argument("--interval", default="1 minute")
     args = parser.parse_args(argv)
 
     from forumlens.catalog import JOBS
@@ -62,8 +73,39 @@ def main(argv: list[str] | None = None) -> int:
     elif args.cmd == "sql":
         from forumlens.plans.report import sql_over_tables
         sql_over_tables(spark, args.tables_dir, args.statement).show(truncate=False)
+    elif args.cmd == "stream":
+        _stream(spark, args)
     return 0
 
 
+def _stream(spark, args) -> None:
+    from forumlens.sources.tables import read_table
+    from forumlens.streaming import report_streams as rs
+    from forumlens.streaming.incremental import current_state, maintain_aggregate, stream_table
+
+    source_table = {"posts_per_year": "posts", "top_badge_per_year": "badges",
+                    "top_users_by_views": "posts", "top_questions_by_comment_score": "comments",
+                    "negative_votes_by_period": "votes"}[args.name]
+    updates = getattr(rs, f"{args.name}_updates")(stream_table(spark, args.source, source_table))
+    keys = rs.KEYS[args.name]
+    state, checkpoint = f"{args.work_dir.rstrip('/')}/state", f"{args.work_dir.rstrip('/')}/checkpoint"
+    query = maintain_aggregate(updates, checkpoint, state, available_now=args.once,
+                               processing_time=args.interval, keys=keys)
+    if not args.once:
+        query.awaitTermination()
+        return
+    current = current_state(spark, state, keys)
+    tables = {t: read_table(spark, args.tables, t) for t in ("posts", "users")} if args.tables else {}
+    answer = {
+        "posts_per_year": lambda: rs.posts_per_year_answer(current),
+        "top_badge_per_year": lambda: rs.top_badge_per_year_answer(current),
+        "top_users_by_views": lambda: rs.top_users_by_views_answer(current, tables["users"]),
+        "top_questions_by_comment_score":
+            lambda: rs.top_questions_by_comment_score_answer(current, tables["posts"], tables["users"]),
+        "negative_votes_by_period": lambda: rs.negative_votes_by_period_answer(current, tables["posts"]),
+    }[args.name]()
+    answer.show(50, truncate=False)
+
+
 if __name__ == "__main__":
     sys.exit(main())
