@@ -105,6 +105,18 @@ def top_answerers_per_tag(posts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("Tag", "Rank", "UserId", "Answers", "Score")
 
 
+def question_close_rate_per_year(posts: DataFrame) -> DataFrame:
+    """Per question-creation year: questions, those with a valid ClosedDate,
+    and that share."""
+    q = (_questions(posts)
+         .select(date_year("CreationDate").alias("Year"),
+                 valid_date("ClosedDate").isNotNull().alias("closed"))
+         .where(F.col("Year").isNotNull()))
+    return (q.groupBy("Year")
+            .agg(F.count(F.lit(1)).alias("Questions"), F.count_if("closed").alias("Closed"))
+            .withColumn("Share", F.col("Closed") / F.col("Questions")))
+
+
 def clock_seconds(text: Column | str) -> Column:
     """Seconds since 1970-01-01 of a valid date text, its clock time
     included and read without any time zone; null for invalid text.
@@ -168,5 +180,9 @@ def top_answerers_per_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return top_answerers_per_tag(read_table(spark, tables_dir, "posts"))
 
 
+def question_close_rate_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return question_close_rate_per_year(read_table(spark, tables_dir, "posts"))
+
+
 def first_answer_delay_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_answer_delay_per_year(read_table(spark, tables_dir, "posts"))
