@@ -20,10 +20,10 @@ def monthly_active_users(posts: DataFrame, comments: DataFrame, votes: DataFrame
     that posted, commented or voted with a user id that month, and how many
     did each.
 
-    Every activity row becomes a (month, user, kind) triple; distinct
-    triples are counted per month.  The partial aggregates collapse a very
-    active user (such as the system account) to one row per month and kind
-    before the shuffle.
+    Every activity row becomes a (month, user, kind) triple, reduced to one
+    row per month and user with a flag per kind (``max`` ignores repeats, so
+    no separate de-duplication is needed).  The partial aggregate collapses a
+    very active user, such as the system account, before the shuffle.
     """
     acts = [
         posts.select(_month("CreationDate").alias("Month"), F.col("OwnerUserId").alias("UserId"),
@@ -32,8 +32,7 @@ def monthly_active_users(posts: DataFrame, comments: DataFrame, votes: DataFrame
         votes.select(_month("CreationDate").alias("Month"), "UserId", F.lit("vote").alias("kind")),
     ]
     triples = (reduce(lambda a, b: a.unionByName(b), acts)
-               .where(F.col("Month").isNotNull() & F.col("UserId").isNotNull())
-               .distinct())
+               .where(F.col("Month").isNotNull() & F.col("UserId").isNotNull()))
     per_user = triples.groupBy("Month", "UserId").agg(
         F.max(F.col("kind") == "post").alias("p"), F.max(F.col("kind") == "comment").alias("c"),
         F.max(F.col("kind") == "vote").alias("v"))
