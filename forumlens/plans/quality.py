@@ -82,30 +82,35 @@ def row_fingerprints(df: DataFrame) -> list:
     return [F.xxhash64(null_mask, *cols), F.xxhash64(F.lit("second"), null_mask, *cols)]
 
 
-def repeated_ids(df: DataFrame, table: str) -> DataFrame:
+def repeated_ids(df: DataFrame, table: str, exact: bool = False) -> DataFrame:
     """Ids held by more than one row, with copies and whether they are equal.
 
-    Rows of one Id are equal exactly when both whole-row fingerprints agree
-    (two independent 64-bit hashes: a false "equal" needs a collision in
-    both).  Only the Id, a count and four longs are shuffled -- never the
+    By default, rows of one Id are equal when both whole-row fingerprints
+    agree (two independent 64-bit hashes: a false "equal" needs a collision
+    in both).  Only the Id, a count and four longs are shuffled -- never the
     rows themselves, whose text columns can be very large -- and the partial
-    aggregate combines copies before the shuffle.
+    aggregate combines copies before the shuffle.  ``exact`` compares the
+    smallest and largest whole row per Id instead, which shuffles rows.
     """
-    h1, h2 = row_fingerprints(df)
-    return (df.select("Id", h1.alias("h1"), h2.alias("h2"))
-            .groupBy("Id")
-            .agg(F.count(F.lit(1)).alias("Copies"),
-                 F.min("h1").alias("lo1"), F.max("h1").alias("hi1"),
-                 F.min("h2").alias("lo2"), F.max("h2").alias("hi2"))
-            .where(F.col("Copies") > 1)
-            .select(F.lit(table).alias("Table"), "Id", "Copies",
-                    ((F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2")))
-                    .alias("Identical")))
-
-
-def repeated_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
+    if exact:
+        row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+        agg = df.groupBy("Id").agg(F.count(F.lit(1)).alias("Copies"),
+                                   F.min(row).alias("lo"), F.max(row).alias("hi"))
+        same = F.col("lo").eqNullSafe(F.col("hi"))
+    else:
+        h1, h2 = row_fingerprints(df)
+        agg = (df.select("Id", h1.alias("h1"), h2.alias("h2")).groupBy("Id")
+               .agg(F.count(F.lit(1)).alias("Copies"),
+                    F.min("h1").alias("lo1"), F.max("h1").alias("hi1"),
+                    F.min("h2").alias("lo2"), F.max("h2").alias("hi2")))
+        same = (F.col("lo1") == F.col("hi1")) & (F.col("lo2") == F.col("hi2"))
+    return (agg.where(F.col("Copies") > 1)
+            .select(F.lit(table).alias("Table"), "Id", "Copies", same.alias("Identical")))
+
+
+def repeated_rows_report(tables: dict[str, DataFrame], exact: bool = False) -> DataFrame:
     """Repeated Ids of every table."""
-    return _union([repeated_ids(df, name) for name, df in tables.items()])
+    return _union([repeated_ids(df, name, exact) for name, df in tables.items()])
 
 
 # --- references -------------------------------------------------------------

@@ -89,5 +89,12 @@ def test_repeated_rows_report_tells_copies_from_different_rows(spark):
     df = spark.createDataFrame(
         [(1, "a", None), (1, "a", None), (2, None, "a"), (2, "a", None), (3, "x", "y"),
          (4, "b", "c"), (4, "b", "c"), (4, "b", "d")], "Id bigint, p string, q string")
-    got = sorted(tuple(r) for r in quality.repeated_ids(df, "t").collect())
-    assert got == [("t", 1, 2, True), ("t", 2, 2, False), ("t", 4, 3, False)]
+    expected = [("t", 1, 2, True), ("t", 2, 2, False), ("t", 4, 3, False)]
+    assert sorted(tuple(r) for r in quality.repeated_ids(df, "t").collect()) == expected
+    assert sorted(tuple(r) for r in quality.repeated_ids(df, "t", exact=True).collect()) == expected
+
+
+def test_repeated_rows_fingerprints_agree_with_whole_rows(t):
+    by_hash = sorted(map(tuple, quality.repeated_rows_report(t).collect()))
+    by_rows = sorted(map(tuple, quality.repeated_rows_report(t, exact=True).collect()))
+    assert by_hash == by_rows and len(by_hash) > 0
