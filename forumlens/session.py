@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
@@ -54,9 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session (driver and executors in one process) without a
     setting gets a temporary folder, set on its SparkContext.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:  # a Spark Connect session has no SparkContext
+        sc = None
+    root = (sc.getCheckpointDir() if sc is not None else None) or \
+        spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc is not None and sc.master.startswith("local"):
         import tempfile
 
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="forumlens-checkpoints-"))
