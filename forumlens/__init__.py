@@ -21,6 +21,9 @@ Layout:
                       table comparison, heavy-hitter counting).
 * ``plans``        -- the queries, one function per answer, plus their jobs.
 * ``streaming``    -- the answers kept current over arriving rows.
+* ``catalog``      -- every job by name; ``python -m forumlens`` runs them.
+* ``session``      -- session settings for large inputs and the shared
+                      checkpoint folder.
 """
 
 __version__ = "0.1.0"
