@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--once", action="store_true",
                         help="process what has arrived, show the answer and stop")
     stream.add_argument("--interval", default="1 minute")
+    stream.add_argument("--answer-every", type=int, default=1,
+                        help="rewrite WORK_DIR/answer every N batches while running (0: never)")
     args = parser.parse_args(argv)
 
     from forumlens.catalog import JOBS
@@ -88,24 +90,30 @@ def _stream(spark, args) -> None:
                     "negative_votes_by_period": "votes"}[args.name]
     updates = getattr(rs, f"{args.name}_updates")(stream_table(spark, args.source, source_table))
     keys = rs.KEYS[args.name]
-    state, checkpoint = f"{args.work_dir.rstrip('/')}/state", f"{args.work_dir.rstrip('/')}/checkpoint"
+    work = args.work_dir.rstrip("/")
+    state, checkpoint, answer_path = f"{work}/state", f"{work}/checkpoint", f"{work}/answer"
+    tables = {t: read_table(spark, args.tables, t) for t in ("posts", "users")} if args.tables else {}
+
+    def answer():
+        current = current_state(spark, state, keys)
+        return {
+            "posts_per_year": lambda: rs.posts_per_year_answer(current),
+            "top_badge_per_year": lambda: rs.top_badge_per_year_answer(current),
+            "top_users_by_views": lambda: rs.top_users_by_views_answer(current, tables["users"]),
+            "top_questions_by_comment_score": lambda: rs.top_questions_by_comment_score_answer(
+                current, tables["posts"], tables["users"]),
+            "negative_votes_by_period":
+                lambda: rs.negative_votes_by_period_answer(current, tables["posts"]),
+        }[args.name]()
+
+    def refresh(batch_id: int) -> None:
+        if args.answer_every and batch_id % args.answer_every == 0:
+            answer().write.mode("overwrite").parquet(answer_path)
+
     query = maintain_aggregate(updates, checkpoint, state, available_now=args.once,
-                               processing_time=args.interval, keys=keys)
+                               processing_time=args.interval, keys=keys,
+                               after_batch=None if args.once else refresh)
     if not args.once:
         query.awaitTermination()
         return
-    current = current_state(spark, state, keys)
-    tables = {t: read_table(spark, args.tables, t) for t in ("posts", "users")} if args.tables else {}
-    answer = {
-        "posts_per_year": lambda: rs.posts_per_year_answer(current),
-        "top_badge_per_year": lambda: rs.top_badge_per_year_answer(current),
-        "top_users_by_views": lambda: rs.top_users_by_views_answer(current, tables["users"]),
-        "top_questions_by_comment_score":
-            lambda: rs.top_questions_by_comment_score_answer(current, tables["posts"], tables["users"]),
-        "negative_votes_by_period": lambda: rs.negative_votes_by_period_answer(current, tables["posts"]),
-    }[args.name]()
-    answer.show(50, truncate=False)
-
-
-if __name__ == "__main__":
-    sys.exit(main())
+    answer().show(50, truncate=False)

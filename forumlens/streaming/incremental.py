@@ -51,7 +51,8 @@ def stream_table(spark: SparkSession, path: str, table: str,
     return reader.parquet(path)
 
 
-def _write_updates(out_path: str, keys: Sequence[str] | None, snapshot_every: int | None):
+def _write_updates(out_path: str, keys: Sequence[str] | None, snapshot_every: int | None,
+                   after_batch=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/{UPDATES}/{BATCH}={batch_id}")
         if keys and snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
@@ -62,6 +63,8 @@ def _write_updates(out_path: str, keys: Sequence[str] | None, snapshot_every: in
             full.write.mode("overwrite").parquet(f"{out_path}/{SNAPSHOTS}/{BATCH}={batch_id}")
             (spark.createDataFrame([(batch_id,)], f"{BATCH} long")
              .write.mode("overwrite").parquet(f"{out_path}/{POINTER}"))
+        if after_batch is not None:
+            after_batch(batch_id)
     return write
 
 
@@ -69,21 +72,24 @@ def maintain_aggregate(aggregate: DataFrame, checkpoint: str, out_path: str,
                        available_now: bool = True,
                        processing_time: str | None = None,
                        keys: Sequence[str] | None = None,
-                       snapshot_every: int | None = 100) -> StreamingQuery:
+                       snapshot_every: int | None = 100,
+                       after_batch=None) -> StreamingQuery:
     """Run a streaming aggregate, writing each batch's changed keys.
 
     With ``available_now`` the query processes everything present and
     stops (waited for here); otherwise it keeps running on
     ``processing_time`` and the caller owns the returned query.  Given the
     aggregate's ``keys``, a full snapshot is written every
-    ``snapshot_every`` batches.
+    ``snapshot_every`` batches.  ``after_batch(batch_id)``, if given, runs
+    once a batch's output is written -- for example to refresh a stored
+    answer; it should overwrite what it writes so a re-run batch is harmless.
     """
     # An empty seed batch makes the state readable before any row arrives.
     spark = aggregate.sparkSession
     (spark.createDataFrame([], aggregate.schema).write.mode("overwrite")
      .parquet(f"{out_path}/{UPDATES}/{BATCH}=-1"))
     writer = (aggregate.writeStream.outputMode("update")
-              .foreachBatch(_write_updates(out_path, keys, snapshot_every))
+              .foreachBatch(_write_updates(out_path, keys, snapshot_every, after_batch))
               .option("checkpointLocation", checkpoint))
     if available_now:
         query = writer.trigger(availableNow=True).start()

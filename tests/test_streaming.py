@@ -180,3 +180,20 @@ def test_snapshots_keep_the_answer_and_survive_a_rerun(spark, tmp_path, odd):
     if crc.exists():
         os.remove(crc)
     assert run().collect() == expected
+
+
+def test_after_batch_hook_refreshes_a_stored_answer(spark, tmp_path, odd):
+    from forumlens.streaming.incremental import current_state, maintain_aggregate, stream_table
+    from forumlens.streaming.report_streams import KEYS, posts_per_year_answer, posts_per_year_updates
+
+    paths = _split_shuffled(spark, odd["posts"], str(tmp_path / "parts"), parts=3)
+    source, out, answer = str(tmp_path / "source"), str(tmp_path / "state"), str(tmp_path / "answer")
+    _arrive(spark, paths, source, 3)
+    keys = KEYS["posts_per_year"]
+
+    def refresh(batch_id):
+        posts_per_year_answer(current_state(spark, out, keys)).write.mode("overwrite").parquet(answer)
+
+    updates = posts_per_year_updates(stream_table(spark, f"{source}/*/*.parquet", "posts", 1))
+    maintain_aggregate(updates, str(tmp_path / "ck"), out, keys=keys, after_batch=refresh)
+    assert _bag(spark.read.parquet(answer)) == _bag(posts_per_year(odd["posts"]))
