@@ -128,6 +128,38 @@ def vote_type_counts_per_year(votes: DataFrame) -> DataFrame:
             .groupBy("Year", "VoteTypeId").agg(F.count(F.lit(1)).alias("Votes")))
 
 
+BOUNTY_START = 8
+
+
+def bounty_outcomes(votes: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per year of bounty start (vote type 8 with a valid date): bounties,
+    distinct bountied posts, their total BountyAmount, and the bounties
+    whose post is a question with an accepted answer, with that share.
+
+    Bounties are few next to all votes; the type filter reaches the scan and
+    the posts side is cut to questions with an accepted answer before the
+    join.  Distinct posts are counted by first aggregating per (year, post)
+    -- a shuffle spread over posts -- rather than with a distinct count,
+    which would gather a whole year's post ids in one task.
+    """
+    bounties = (votes.where(F.col("VoteTypeId") == BOUNTY_START)
+                .select("PostId", "BountyAmount", date_year("CreationDate").alias("Year"))
+                .where(F.col("Year").isNotNull()))
+    answered = (posts.where((F.col("PostTypeId") == 1) & F.col("AcceptedAnswerId").isNotNull())
+                .select(F.col("Id").alias("PostId"), F.lit(True).alias("answered")))
+    per_post = (bounties.join(answered, "PostId", "left")
+                .groupBy("Year", "PostId")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("BountyAmount").alias("amount"),
+                     F.max(F.col("answered").isNotNull()).alias("a")))
+    zero = F.lit(0).cast("long")
+    return (per_post.groupBy("Year")
+            .agg(F.sum("n").alias("Bounties"),
+                 F.count(F.lit(1)).alias("Posts"),
+                 F.coalesce(F.sum("amount"), zero).alias("TotalAmount"),
+                 F.coalesce(F.sum(F.when(F.col("a"), F.col("n"))), zero).alias("Answered"))
+            .withColumn("AnsweredShare", F.col("Answered") / F.col("Bounties")))
+
+
 # --- jobs ------------------------------------------------------------------
 
 def _pv(spark, root):
@@ -173,5 +205,10 @@ def negative_vote_share_per_year_job(spark: SparkSession, tables_dir: str) -> Da
     return negative_vote_share_per_year(read_table(spark, tables_dir, "votes"))
 
 
+def bounty_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bounty_outcomes(read_table(spark, tables_dir, "votes"),
+                           read_table(spark, tables_dir, "posts"))
+
+
 def vote_type_counts_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vote_type_counts_per_year(read_table(spark, tables_dir, "votes"))
