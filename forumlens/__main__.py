@@ -117,3 +117,7 @@ def _stream(spark, args) -> None:
         query.awaitTermination()
         return
     answer().show(50, truncate=False)
+
+
+if __name__ == "__main__":
+    sys.exit(main())
