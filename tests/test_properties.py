@@ -5,6 +5,7 @@ import datetime as dt
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -92,3 +93,47 @@ def test_top_frequent_items_per_group_equals_brute_force(spark, rows, width):
         counts = Counter(i for gg, i in rows if gg == g)
         expected += [(g, i, n) for i, n in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2]]
     assert got == sorted(expected)
+
+
+@pytest.fixture(scope="module")
+def odd_rows(spark, data_root):
+    from forumlens.sources.tables import read_table
+    posts = read_table(spark, f"{data_root}/odd", "posts")
+    votes = read_table(spark, f"{data_root}/odd", "votes")
+    return (posts, votes,
+            {r.Id: (r.Title, r.CreationDate) for r in posts.select("Id", "Title", "CreationDate").collect()},
+            [(r.PostId, r.VoteTypeId, r.CreationDate)
+             for r in votes.select("PostId", "VoteTypeId", "CreationDate").collect()])
+
+
+@SETTINGS
+@given(types=st.sets(st.sampled_from([2, 3, 4, 5, 12]), min_size=1),
+       start=st.integers(2011, 2024), span=st.integers(1, 4), after=st.integers(0, 3),
+       k=st.integers(1, 30))
+def test_custom_period_ranking_equals_brute_force(odd_rows, types, start, span, after, k):
+    from forumlens.plans.votes import negative_votes_custom_period
+
+    posts, votes, post_info, vote_rows = odd_rows
+    during = list(range(start, start + span))
+    after_years = list(range(start + span, start + span + after))
+    got = [tuple(r) for r in negative_votes_custom_period(
+        posts, votes, vote_types=sorted(types), during_years=during,
+        after_years=after_years, k=k).collect()]
+
+    counts = {}
+    for post, vtype, date in vote_rows:
+        if vtype not in types:
+            continue
+        day = _python_day(date)
+        year = int(day[:4]) if day else None
+        period = "d" if year in during else "a" if year in after_years else "b"
+        c = counts.setdefault(post, {"b": 0, "d": 0, "a": 0})
+        c[period] += 1
+    rows = []
+    for post, c in counts.items():
+        if post in post_info and post_info[post][0] not in (None, "") and c["d"] > 0:
+            title, created = post_info[post]
+            rows.append((title, _python_day(created), post, c["b"], c["d"], c["a"],
+                         c["b"] + c["d"] + c["a"]))
+    rows.sort(key=lambda r: (-r[4], -r[6], r[2]))
+    assert got == rows[:k]
