@@ -1,4 +1,5 @@
-"""Command line: run one job over a table folder, or convert a CSV export.
+"""Command line: run jobs over a table folder, convert a CSV export, run SQL,
+or keep a report answer current over a stream.
 
     python -m forumlens list
     python -m forumlens run NAME TABLES_DIR [--out PATH] [--show N]
@@ -15,13 +16,15 @@ import sys
 
 
 def main(argv: list[str] | None = None) -> int:
+    from forumlens.catalog import JOBS
+
     parser = argparse.ArgumentParser(prog="forumlens")
     parser.add_argument("--large-data", action="store_true",
                         help="wide adaptive shuffles and RocksDB state for very large inputs")
     sub = parser.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list", help="list the job names")
     run = sub.add_parser("run", help="run a job and show or store its answer")
-    run.add_argument("name")
+    run.add_argument("name", choices=sorted(JOBS), metavar="NAME")
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the answer here as Parquet")
     run.add_argument("--show", type=int, default=20)
@@ -50,8 +53,6 @@ def main(argv: list[str] | None = None) -> int:
                         help="rewrite WORK_DIR/answer every N batches while running (0: never)")
     args = parser.parse_args(argv)
 
-    from forumlens.catalog import JOBS
-
     if args.cmd == "list":
         print("\n".join(sorted(JOBS)))
         return 0
