@@ -40,13 +40,36 @@ def comment_score_per_question(comments: DataFrame, posts: DataFrame,
             .join(owners, "OwnerUserId", "inner"))
 
 
+def top_questions_from_totals(totals: DataFrame, posts: DataFrame, users: DataFrame,
+                              k: int = 10) -> DataFrame:
+    """The ``k`` best (PostId, CommentsTotalScore) rows that are questions of
+    known owners, with question and author details attached last.
+
+    The ranking runs on narrow rows (post id, owner id, total); only the
+    ``k`` winners fetch Title, counts, name, reputation and location, each
+    detail join against a broadcast of at most ``k`` rows.  No text column
+    is shuffled.
+    """
+    order = [F.desc_nulls_last("CommentsTotalScore"), F.asc("PostId")]
+    questions = (posts.where(F.col("PostTypeId") == QUESTION)
+                 .select(F.col("Id").alias("PostId"), "OwnerUserId"))
+    owner_ids = users.select(F.col("Id").alias("OwnerUserId"))
+    winners = top_k(totals.join(questions, "PostId", "inner")
+                    .join(owner_ids, "OwnerUserId", "left_semi"), k, order)
+    post_details = posts.select(F.col("Id").alias("PostId"), "Title", "CommentCount", "ViewCount")
+    user_details = users.select(F.col("Id").alias("OwnerUserId"), "DisplayName", "Reputation",
+                                "Location")
+    with_post = post_details.join(F.broadcast(winners), "PostId", "inner")
+    with_user = user_details.join(F.broadcast(with_post), "OwnerUserId", "inner")
+    return top_k(with_user, k, order).select(
+        "Title", "CommentCount", "ViewCount", "CommentsTotalScore", "DisplayName",
+        "Reputation", "Location")
+
+
 def top_questions_by_comment_score(comments: DataFrame, posts: DataFrame,
                                    users: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` questions with the highest comment score totals."""
-    ranked = top_k(comment_score_per_question(comments, posts, users), k,
-                   [F.desc_nulls_last("CommentsTotalScore"), F.asc("PostId")])
-    return ranked.select("Title", "CommentCount", "ViewCount", "CommentsTotalScore",
-                         "DisplayName", "Reputation", "Location")
+    return top_questions_from_totals(comment_score_totals(comments), posts, users, k)
 
 
 def comment_score_per_question_rows(comments: DataFrame, posts: DataFrame,

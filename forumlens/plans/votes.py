@@ -90,10 +90,27 @@ def ranking() -> list:
     return [F.desc("DuringCOVIDVotes"), F.desc("Votes"), F.asc("PostId")]
 
 
+def top_titled_posts(posts: DataFrame, wide: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` titled posts of per-post counts, details attached last.
+
+    The ranking runs on narrow rows (post id and counts, semi-joined with
+    the ids of titled posts); only the ``k`` winners then fetch their Title
+    and Date, joined against a broadcast of those ``k`` rows -- a side whose
+    size is bounded by ``k`` -- so no title text is shuffled.
+    """
+    titled_ids = (posts.where(F.col("Title").isNotNull() & (F.col("Title") != F.lit("")))
+                  .select(F.col("Id").alias("PostId")))
+    winners = top_k(wide.join(titled_ids, "PostId", "left_semi"), k, ranking())
+    details = posts.select(F.col("Id").alias("PostId"), "Title",
+                           date_day("CreationDate").alias("Date"))
+    return top_k(details.join(F.broadcast(winners), "PostId", "inner").select(*RESULT_COLUMNS),
+                 k, ranking())
+
+
 def negative_votes_by_period(posts: DataFrame, votes: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` titled posts with the most negative votes in 2019-2021,
     with their counts before, during and after."""
-    return top_k(negative_votes_all_posts(posts, votes), k, ranking())
+    return negative_votes_custom_period(posts, votes, k=k)
 
 
 def negative_votes_custom_period(posts: DataFrame, votes: DataFrame,
@@ -103,8 +120,8 @@ def negative_votes_custom_period(posts: DataFrame, votes: DataFrame,
                                  k: int = 20) -> DataFrame:
     """``negative_votes_by_period`` with the vote types, the during and after
     years and the row limit as parameters."""
-    return top_k(negative_votes_all_posts(posts, votes, vote_types, during_years, after_years),
-                 k, ranking())
+    wide = votes_by_period_wide(votes, vote_types, during_years, after_years)
+    return top_titled_posts(posts, wide.where(F.col("DuringCOVIDVotes") > 0), k)
 
 
 def distinct_votes(votes: DataFrame) -> DataFrame:

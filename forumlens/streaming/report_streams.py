@@ -35,7 +35,8 @@ from forumlens.functions.periods import (
 )
 from forumlens.operators.relational import top_k
 from forumlens.plans.badges import top_badge_from_counts
-from forumlens.plans.votes import join_titled_posts, ranking
+from forumlens.plans.comments import top_questions_from_totals
+from forumlens.plans.votes import top_titled_posts
 from forumlens.session import fresh_work_dir
 from forumlens.sources.tables import read_table
 from forumlens.streaming.incremental import current_state, maintain_aggregate, stream_table
@@ -130,15 +131,7 @@ def top_questions_by_comment_score_updates(comments: DataFrame) -> DataFrame:
 
 def top_questions_by_comment_score_answer(current: DataFrame, posts: DataFrame,
                                           users: DataFrame, k: int = 10) -> DataFrame:
-    questions = (posts.where(F.col("PostTypeId") == 1)
-                 .select(F.col("Id").alias("PostId"), "OwnerUserId", "Title",
-                         "CommentCount", "ViewCount"))
-    owners = users.select(F.col("Id").alias("OwnerUserId"), "DisplayName", "Reputation",
-                          "Location")
-    joined = current.join(questions, "PostId", "inner").join(owners, "OwnerUserId", "inner")
-    return (top_k(joined, k, [F.desc_nulls_last("CommentsTotalScore"), F.asc("PostId")])
-            .select("Title", "CommentCount", "ViewCount", "CommentsTotalScore",
-                    "DisplayName", "Reputation", "Location"))
+    return top_questions_from_totals(current, posts, users, k)
 
 
 def top_questions_by_comment_score_stream(spark: SparkSession, comments_source: str,
@@ -166,8 +159,7 @@ def negative_votes_by_period_updates(votes: DataFrame) -> DataFrame:
 
 
 def negative_votes_by_period_answer(current: DataFrame, posts: DataFrame, k: int = 20) -> DataFrame:
-    ranked = join_titled_posts(posts, current.where(F.col("DuringCOVIDVotes") > 0))
-    return top_k(ranked, k, ranking())
+    return top_titled_posts(posts, current.where(F.col("DuringCOVIDVotes") > 0), k)
 
 
 def negative_votes_by_period_stream(spark: SparkSession, votes_source: str, posts: DataFrame,
