@@ -82,15 +82,27 @@ def comment_score_per_question_rows(comments: DataFrame, posts: DataFrame,
 
 def top_questions_by_comment_score_per_year(comments: DataFrame, posts: DataFrame,
                                             users: DataFrame, k: int = 10) -> DataFrame:
-    """Per question-creation year, the ``k`` questions with the best totals."""
-    rows = (comment_score_per_question(comments, posts, users)
-            .withColumn("Year", date_year("CreationDate"))
-            .where(F.col("Year").isNotNull()))
-    ranked = top_rows_per_group(rows, ["Year"],
-                                [F.desc_nulls_last("CommentsTotalScore"), F.asc("PostId")],
-                                n=k, rank_col="Rank")
-    return ranked.select("Year", "Rank", "PostId", "Title", "CommentsTotalScore",
-                         "DisplayName")
+    """Per question-creation year, the ``k`` questions with the best totals.
+
+    Ranked on narrow rows (year, post, owner, total); Title and DisplayName
+    are attached to the winners only -- at most ``k`` per four-digit year,
+    so the broadcast side has a fixed upper size.
+    """
+    questions = (posts.where(F.col("PostTypeId") == QUESTION)
+                 .select(F.col("Id").alias("PostId"), "OwnerUserId",
+                         date_year("CreationDate").alias("Year"))
+                 .where(F.col("Year").isNotNull()))
+    owner_ids = users.select(F.col("Id").alias("OwnerUserId"))
+    narrow = (comment_score_totals(comments).join(questions, "PostId", "inner")
+              .join(owner_ids, "OwnerUserId", "left_semi"))
+    winners = top_rows_per_group(narrow, ["Year"],
+                                 [F.desc_nulls_last("CommentsTotalScore"), F.asc("PostId")],
+                                 n=k, rank_col="Rank")
+    titles = posts.select(F.col("Id").alias("PostId"), "Title")
+    names = users.select(F.col("Id").alias("OwnerUserId"), "DisplayName")
+    with_title = titles.join(F.broadcast(winners), "PostId", "inner")
+    return (names.join(F.broadcast(with_title), "OwnerUserId", "inner")
+            .select("Year", "Rank", "PostId", "Title", "CommentsTotalScore", "DisplayName"))
 
 
 def comment_totals_with_question(comments: DataFrame, posts: DataFrame) -> DataFrame:

@@ -135,16 +135,18 @@ def top_question_per_user(posts: DataFrame) -> DataFrame:
 def top_users_by_views_per_year(users: DataFrame, posts: DataFrame, k: int = 10) -> DataFrame:
     """For each question year, the ``k`` users with the most views that year."""
     per = (_questions(posts).where(F.col("OwnerUserId").isNotNull())
-           .select(date_year("CreationDate").alias("Year"), "OwnerUserId", "ViewCount")
+           .select(date_year("CreationDate").alias("Year"), F.col("OwnerUserId").alias("Id"),
+                   "ViewCount")
            .where(F.col("Year").isNotNull())
-           .groupBy("Year", "OwnerUserId").agg(F.sum("ViewCount").alias("TotalViews")))
-    joined = (per.join(users.select("Id", "DisplayName"),
-                       F.col("OwnerUserId") == F.col("Id"), "inner")
-              .select("Year", "Id", "DisplayName", "TotalViews"))
-    ranked = top_rows_per_group(joined, ["Year"],
-                                [F.desc_nulls_last("TotalViews"), F.asc("Id")],
-                                n=k, rank_col="Rank")
-    return ranked.select("Year", "Rank", "Id", "DisplayName", "TotalViews")
+           .groupBy("Year", "Id").agg(F.sum("ViewCount").alias("TotalViews")))
+    # Rank narrow rows of known users, then attach names to the winners only
+    # (at most k per four-digit year, a bounded broadcast).
+    known = per.join(users.select("Id"), "Id", "left_semi")
+    winners = top_rows_per_group(known, ["Year"],
+                                 [F.desc_nulls_last("TotalViews"), F.asc("Id")],
+                                 n=k, rank_col="Rank")
+    return (users.select("Id", "DisplayName").join(F.broadcast(winners), "Id", "inner")
+            .select("Year", "Rank", "Id", "DisplayName", "TotalViews"))
 
 
 def top_posts_by_score(posts: DataFrame, k: int = 100) -> DataFrame:
