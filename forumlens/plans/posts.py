@@ -95,13 +95,24 @@ def question_views_per_user(users: DataFrame, posts: DataFrame) -> DataFrame:
             .select("Id", "DisplayName", "Questions", "TotalViews"))
 
 
+def top_users_from_totals(totals: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` known users with the highest ``TotalViews`` from per-owner
+    totals (``OwnerUserId``, ``TotalViews``); names attached to the winners
+    only, against a broadcast of at most ``k`` rows."""
+    order = [F.desc_nulls_last("TotalViews"), F.asc("Id")]
+    known = (totals.select(F.col("OwnerUserId").alias("Id"), "TotalViews")
+             .join(users.select("Id"), "Id", "left_semi"))
+    winners = top_k(known, k, order)
+    named = users.select("Id", "DisplayName").join(F.broadcast(winners), "Id", "inner")
+    return top_k(named.select("Id", "DisplayName", "TotalViews"), k, order)
+
+
 def top_users_by_views(users: DataFrame, posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users whose questions drew the most views.
 
     Nulls sort last and ties go to the smaller user Id.
     """
-    return top_k(question_views_per_user(users, posts).drop("Questions"), k,
-                 [F.desc_nulls_last("TotalViews"), F.asc("Id")])
+    return top_users_from_totals(_views_per_owner(posts), users, k)
 
 
 def question_view_totals_per_row(posts: DataFrame) -> DataFrame:

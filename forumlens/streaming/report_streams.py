@@ -33,9 +33,9 @@ from forumlens.functions.periods import (
     NEGATIVE_VOTE_TYPES,
     vote_period,
 )
-from forumlens.operators.relational import top_k
 from forumlens.plans.badges import top_badge_from_counts
 from forumlens.plans.comments import top_questions_from_totals
+from forumlens.plans.posts import top_users_from_totals
 from forumlens.plans.votes import top_titled_posts
 from forumlens.session import fresh_work_dir
 from forumlens.sources.tables import read_table
@@ -107,10 +107,7 @@ def top_users_by_views_updates(posts: DataFrame) -> DataFrame:
 
 
 def top_users_by_views_answer(current: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
-    joined = (users.select("Id", "DisplayName")
-              .join(current, F.col("Id") == F.col("OwnerUserId"), "inner")
-              .select("Id", "DisplayName", "TotalViews"))
-    return top_k(joined, k, [F.desc_nulls_last("TotalViews"), F.asc("Id")])
+    return top_users_from_totals(current, users, k)
 
 
 def top_users_by_views_stream(spark: SparkSession, posts_source: str, users: DataFrame,
