@@ -55,7 +55,7 @@ def top_questions_from_totals(totals: DataFrame, posts: DataFrame, users: DataFr
                  .select(F.col("Id").alias("PostId"), "OwnerUserId"))
     owner_ids = users.select(F.col("Id").alias("OwnerUserId"))
     winners = top_k(totals.join(questions, "PostId", "inner")
-                    .join(owner_ids, "OwnerUserId", "left_semi"), k, order)
+                    .join(owner_ids, "OwnerUserId", "inner"), k, order)
     post_details = posts.select(F.col("Id").alias("PostId"), "Title", "CommentCount", "ViewCount")
     user_details = users.select(F.col("Id").alias("OwnerUserId"), "DisplayName", "Reputation",
                                 "Location")
@@ -94,7 +94,7 @@ def top_questions_by_comment_score_per_year(comments: DataFrame, posts: DataFram
                  .where(F.col("Year").isNotNull()))
     owner_ids = users.select(F.col("Id").alias("OwnerUserId"))
     narrow = (comment_score_totals(comments).join(questions, "PostId", "inner")
-              .join(owner_ids, "OwnerUserId", "left_semi"))
+              .join(owner_ids, "OwnerUserId", "inner"))
     winners = top_rows_per_group(narrow, ["Year"],
                                  [F.desc_nulls_last("CommentsTotalScore"), F.asc("PostId")],
                                  n=k, rank_col="Rank")

@@ -100,8 +100,11 @@ def top_users_from_totals(totals: DataFrame, users: DataFrame, k: int = 10) -> D
     totals (``OwnerUserId``, ``TotalViews``); names attached to the winners
     only, against a broadcast of at most ``k`` rows."""
     order = [F.desc_nulls_last("TotalViews"), F.asc("Id")]
+    # An inner join on the (unique) user ids, not a semi-join: Catalyst would
+    # push a semi-join below the per-owner aggregate, shuffling raw question
+    # rows by owner -- one task for a very prolific owner.
     known = (totals.select(F.col("OwnerUserId").alias("Id"), "TotalViews")
-             .join(users.select("Id"), "Id", "left_semi"))
+             .join(users.select("Id"), "Id", "inner"))
     winners = top_k(known, k, order)
     named = users.select("Id", "DisplayName").join(F.broadcast(winners), "Id", "inner")
     return top_k(named.select("Id", "DisplayName", "TotalViews"), k, order)
@@ -152,7 +155,7 @@ def top_users_by_views_per_year(users: DataFrame, posts: DataFrame, k: int = 10)
            .groupBy("Year", "Id").agg(F.sum("ViewCount").alias("TotalViews")))
     # Rank narrow rows of known users, then attach names to the winners only
     # (at most k per four-digit year, a bounded broadcast).
-    known = per.join(users.select("Id"), "Id", "left_semi")
+    known = per.join(users.select("Id"), "Id", "inner")
     winners = top_rows_per_group(known, ["Year"],
                                  [F.desc_nulls_last("TotalViews"), F.asc("Id")],
                                  n=k, rank_col="Rank")
