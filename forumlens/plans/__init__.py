@@ -5,6 +5,21 @@ Each query is a function from input DataFrames to a lazy DataFrame, plus a
 Where an answer can be stated in plain SQL, a ``<query>.sql`` file beside
 the module states it for DuckDB over the same tables; the test suite runs
 both and compares the results.
+
+Modules:
+
+* ``posts``      -- posts per year, views per asker, top questions and users.
+* ``badges``     -- badge counts, shares and each year's leading badge.
+* ``comments``   -- comment score totals and the best-commented questions.
+* ``votes``      -- vote periods, negative-vote rankings, bounties.
+* ``answers``    -- acceptance, tags, answer counts, first-answer delay.
+* ``activity``   -- monthly active users.
+* ``quality``    -- missing values, unreadable dates, repeated ids,
+                    orphan references, per-user activity.
+* ``approx``     -- top-k that counts only the candidates that can make it.
+* ``report``     -- the stored five-answer report, the two-form agreement
+                    check and SQL over the tables.
+* ``report_sql`` -- the five report answers written as Spark SQL.
 """
 
 from importlib import resources
