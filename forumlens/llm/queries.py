@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import packing, sharding, simhash
-from forumlens.llm.staging import documents
+from forumlens.llm import embedding_links, language, packing, quality, sharding, simhash
+from forumlens.llm.staging import documents, in_fold
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -34,6 +34,36 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(documents(spark, tables_dir), read_vocabulary(), keep_ids=False)
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents teach nothing, so
+    that the accuracy can be measured on them."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = in_fold("doc_id", 4, 2)
+    model = language.learn_languages(docs.where(~held_out))
+    return (docs.select("doc_id", "text")
+            .withColumn("found", language.language_of(docs, model))
+            .select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"),
+                    "found.score", "found.rejected"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding, and whether it represents its group."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return embedding_links.link_embeddings(vectors).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels are held out."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = in_fold("doc_id", 5, 0)
+    model = quality.learn_quality(docs, labels.where(~held_out))
+    return (docs.withColumn("score", quality.quality_of(docs, model))
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in sixteen shards of near-equal size."""
     return sharding.assign_shards(documents(spark, tables_dir)).select(
