@@ -7,10 +7,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm import embedding_links, language, packing, quality, sharding, simhash
+from forumlens.llm import (
+    decontamination,
+    embedding_links,
+    language,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+)
 from forumlens.llm.staging import documents, in_fold
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,6 +43,36 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(documents(spark, tables_dir), read_vocabulary(), keep_ids=False)
 
 
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document, and which documents they spoil."""
+    found = decontamination.contamination(
+        documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, places and a digest of the
+    finds that are written without disguise."""
+    spans = documents(spark, tables_dir).select(
+        "doc_id", pii.personal_data(F.col("text")).alias("found"))
+
+    def listed(of: Column) -> Column:
+        return F.array_join(F.transform(of, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+
+    plain = F.filter("found", lambda s: ~s["disguised"])
+    counts = [count(kind).alias(f"n_{kind}") for kind in pii.KINDS]
+    return spans.select("doc_id", *counts,
+                        F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a quarter of the documents teach nothing, so
     that the accuracy can be measured on them."""
