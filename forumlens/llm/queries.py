@@ -14,9 +14,11 @@ from forumlens.llm import (
     decontamination,
     embedding_links,
     language,
+    licenses,
     packing,
     pii,
     quality,
+    secrets,
     sharding,
     simhash,
 )
@@ -73,6 +75,36 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                         listed(F.col("found")).alias("spans"))
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts, places and a digest of the finds of
+    known forms."""
+    docs = documents(spark, tables_dir)
+    known = [kind for kind in secrets.PATTERNS if kind != "random"]
+    order = F.array_position(F.array(*map(F.lit, secrets.PATTERNS)), F.col("kind"))
+    found = (secrets.find_secrets(docs).groupBy("doc_id", "key").agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in known),
+        F.array_sort(F.collect_list(F.struct("start", order.alias("order"), "kind", "end")))
+        .alias("found")))
+
+    def listed(of: Column) -> Column:
+        return F.array_join(F.transform(of, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    spans = F.coalesce("found", F.array().cast(found.schema["found"].dataType))
+    plain = F.filter(spans, lambda s: s["kind"] != "random")
+    return (docs.select("doc_id", F.xxhash64("text").alias("key"))
+            .join(found, ["doc_id", "key"], "left")
+            .select("doc_id", *(F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}")
+                                for kind in known),
+                    F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+                    listed(spans).alias("spans")))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document that has any."""
+    return licenses.find_licenses(documents(spark, tables_dir))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a quarter of the documents teach nothing, so
     that the accuracy can be measured on them."""
