@@ -120,9 +120,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Dat
                .select(F.explode_outer(_runs_of("words", length)).alias("run"), "length", "item_id")
                .select("run.key", "run.key2", "length", "item_id"))
         windows = own if windows is None else windows.union(own)
+    # A table of its own has a known size: Spark broadcasts it while it is small,
+    # and moves the texts only beyond that.
+    shared = stage_table(counts.where("shared = 1").select("doc_id"), "shared")
     suspects = stage_table(
-        docs.select("doc_id", "text")
-        .join(counts.where("shared = 1").select("doc_id"), "doc_id", "left_semi")
+        docs.select("doc_id", "text").join(shared, "doc_id", "left_semi")
         .select("doc_id", words_of(F.col("text")).alias("words")), "suspects")
     runs = None
     for length in [*short, WINDOW]:
