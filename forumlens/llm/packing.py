@@ -12,59 +12,40 @@ length and rank.
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.staging import number_within, stage_table
 
 END_TOKEN = 2
-CACHED_WORDS = 200_000  # words whose ids a task remembers,
-CACHED_LETTERS = 64     # each up to this long
 
 
-class WordTokenizer:
-    """Token ids of whole texts, remembering the ids of words seen before.
+#: How the vocabulary's texts are split before their bytes are merged.
+SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+         r"""|\s+(?!\S)|\s+""")
 
-    A byte-level vocabulary never joins text across a single space between two
-    visible characters, so the words between such spaces are encoded one by
-    one, each with the space before it, and looked up when they come again.
-    """
-
-    def __init__(self, vocabulary: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # their spelling in a text is plain text
-        self._words: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        first, *words = text.split(" ")
-        found = list(map(self._words.get, words))
-        if None in found or first[-1:].isspace():
-            # New words, or white space beside a space, which stays inside its word.
-            first, *words = re.split(r"(?<=\S) (?=\S)", text)
-            found = [self._words.get(w) or self._learn(w) for w in words]
-        return self._encode(first) + b"".join(found)
+def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """A byte-level encoding from lines of a base-64 token and its rank."""
+    pairs = map(str.split, vocabulary.splitlines())
+    return tiktoken.Encoding(
+        "documents", pat_str=SPLIT, special_tokens={},
+        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def _learn(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
-        if len(word) <= CACHED_LETTERS:
-            if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
-            self._words[word] = ids
-        return ids
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+def token_ids(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+    """A document's ids, the end token last, as unsigned 32-bit integers."""
+    return array("I", [*encoding.encode_ordinary(text or ""), END_TOKEN]).tobytes()
 
 
 def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -82,12 +63,11 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int, keep_ids:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
-        end = np.array([END_TOKEN], "<u4").tobytes()
+        encoding = byte_encoding(shared.value)
         for batch in batches:
             rows, buffers = [], []
             for at, text in enumerate(batch.column("text")):
-                ids = tokenizer.ids(text.as_py() or "") + end
+                ids = token_ids(encoding, text.as_py())
                 for piece, (start, size) in enumerate(cut(len(ids) // 4, capacity)):
                     own = ids[4 * start:4 * (start + size)]
                     rows.append((at, piece, start, size, zlib.crc32(own)))
@@ -228,7 +208,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024,
     """Every piece of every document with its place in a sequence.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
-    ``vocabulary`` is the content of a byte-level ``tokenizers`` file.
+    ``vocabulary`` is the content of a byte-level rank file.
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset,
     and the piece's ``ids`` unless ``keep_ids`` is off.  A null or empty text is
     just its end token.  Repeated rows are packed once each; an empty table

@@ -24,7 +24,7 @@ from forumlens.llm import (
 )
 from forumlens.llm.staging import documents, in_fold
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_vocabulary(folder: str | None = None) -> str:
