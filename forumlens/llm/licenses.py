@@ -26,7 +26,7 @@ from forumlens.llm.staging import stage_table
 SHINGLE = 5
 CONTAINMENT = 0.8
 BANDS, ROWS = 10, 2
-BLOCK = 512  # words of a long text that are worked on at a time
+BLOCK = 64  # words of a text that are worked on at a time
 
 #: Licence identifiers and the notices by which texts declare them.
 NOTICES = [
@@ -107,13 +107,15 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     lowered = F.lower("text")
     contains_cue = reduce(lambda a, b: a | b, (F.contains(lowered, F.lit(c)) for c in cues))
     texts = docs.where(contains_cue).select("doc_id", words_of(F.col("text")).alias("words"))
-    overlap = max(sizes)
-    blocks = stage_table(
-        texts.select("doc_id", "words", F.explode_outer(F.sequence(
-            F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK))).alias("first"))
-        .select("doc_id", "first", F.slice("words", F.col("first") + 1, F.lit(BLOCK + overlap))
-                .alias("words"))
-        .where(F.arrays_overlap("words", F.array(*map(F.lit, cues)))), "blocks")
+    def block(first: Column) -> Column:
+        return F.struct(first.alias("first"),
+                        F.slice("words", first + 1, F.lit(BLOCK + max(sizes))).alias("words"))
+
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK))
+    telling = F.filter(F.transform(firsts, block),
+                       lambda b: F.arrays_overlap(b["words"], F.array(*map(F.lit, cues))))
+    blocks = stage_table(texts.select("doc_id", F.explode_outer(telling).alias("block"))
+                         .select("doc_id", "block.first", "block.words"), "blocks")
 
     def windows(of: DataFrame, size: int) -> DataFrame:
         """(…, start, shingles) for every window of ``size`` words."""
@@ -122,7 +124,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
         hashed = stage_table(of.withColumn("hashes", _shingles("words", shingle)).drop("words"),
                              "hashed")
         step = max(1, size // 16)  # a longer window overlaps enough without every start
-        last = F.size("hashes") - count + step - 1
+        # Windows that start after the block belong to the next one.
+        last = F.least(F.size("hashes") - count + step - 1, F.lit(max(BLOCK, size) - 1))
         return (hashed.where(F.size("hashes") >= count)
                 .withColumn("start", F.explode_outer(F.sequence(F.lit(0), last, F.lit(step))))
                 .withColumn("shingles", F.array_distinct(F.slice("hashes", F.col("start") + 1, count)))
