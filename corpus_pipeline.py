@@ -43,8 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drops documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontamination.contamination(docs.select("doc_id", "text"), benchmark)
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti") \
-        .select(docs.columns)
+    # Stored by itself, the short list has a known size and needn't move the texts.
+    leaked = stage_table(found.where("contaminated").select("doc_id"), "contaminated")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
