@@ -52,7 +52,8 @@ def widen_to_common_types(left: DataFrame, right: DataFrame) -> tuple[DataFrame,
         if a == b:
             lsel.append(F.col(q))
             rsel.append(F.col(q))
-        elif isinstance(a, _INTEGRAL + _FLOATING) and isinstance(b, _INTEGRAL + _FLOATING):
+        elif (isinstance(a, _INTEGRAL) and isinstance(b, _FLOATING)
+              or isinstance(a, _FLOATING) and isinstance(b, _INTEGRAL)):
             lsel.append(F.col(q).cast(DoubleType()).alias(c))
             rsel.append(F.col(q).cast(DoubleType()).alias(c))
         else:

@@ -137,20 +137,19 @@ def first_answer_delay_per_year(posts: DataFrame, accuracy: int = 10000) -> Data
     """Per question-creation year: answered questions, and the mean and
     median hours from a question to its first answer.
 
-    The first answer is the earliest valid-dated answer row per ParentId (an
-    aggregate, so a question with very many answers is reduced map-side).
+    The first answer is the earliest valid-dated one that isn't older than its
+    question; answers dated before their question are ignored.
     The median is ``percentile_approx`` with the given accuracy: its rank
     error is at most 1/accuracy of the year's count, in bounded memory.
     """
-    first = (posts.where((F.col("PostTypeId") == ANSWER) & F.col("ParentId").isNotNull())
-             .select(F.col("ParentId").alias("Id"), clock_seconds("CreationDate").alias("a"))
-             .where(F.col("a").isNotNull())
-             .groupBy("Id").agg(F.min("a").alias("a")))
+    answers = (posts.where((F.col("PostTypeId") == ANSWER) & F.col("ParentId").isNotNull())
+               .select(F.col("ParentId").alias("Id"), clock_seconds("CreationDate").alias("a")))
     q = (_questions(posts)
          .select("Id", date_year("CreationDate").alias("Year"),
                  clock_seconds("CreationDate").alias("q"))
          .where(F.col("Year").isNotNull()))
-    hours = (q.join(first, "Id", "inner")
+    hours = (q.join(answers, "Id").where(F.col("a") >= F.col("q"))
+             .groupBy("Id", "Year", "q").agg(F.min("a").alias("a"))
              .select("Year", ((F.col("a") - F.col("q")) / 3600).alias("h")))
     return hours.groupBy("Year").agg(
         F.count(F.lit(1)).alias("AnsweredQuestions"),

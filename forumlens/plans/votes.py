@@ -154,8 +154,9 @@ def bounty_outcomes(votes: DataFrame, posts: DataFrame) -> DataFrame:
     whose post is a question with an accepted answer, with that share.
 
     Bounties are few next to all votes; the type filter reaches the scan and
-    the posts side is cut to questions with an accepted answer before the
-    join.  Distinct posts are counted by first aggregating per (year, post)
+    the posts side is cut to questions with an accepted answer.  The join
+    meets one row per year and post, however many bounties a post drew.
+    Distinct posts are counted by first aggregating per (year, post)
     -- a shuffle spread over posts -- rather than with a distinct count,
     which would gather a whole year's post ids in one task.
     """
@@ -164,10 +165,10 @@ def bounty_outcomes(votes: DataFrame, posts: DataFrame) -> DataFrame:
                 .where(F.col("Year").isNotNull()))
     answered = (posts.where((F.col("PostTypeId") == 1) & F.col("AcceptedAnswerId").isNotNull())
                 .select(F.col("Id").alias("PostId"), F.lit(True).alias("answered")))
-    per_post = (bounties.join(answered, "PostId", "left")
-                .groupBy("Year", "PostId")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("BountyAmount").alias("amount"),
-                     F.max(F.col("answered").isNotNull()).alias("a")))
+    per_post = (bounties.groupBy("Year", "PostId")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("BountyAmount").alias("amount"))
+                .join(answered, "PostId", "left")
+                .withColumn("a", F.col("answered").isNotNull()))
     zero = F.lit(0).cast("long")
     return (per_post.groupBy("Year")
             .agg(F.sum("n").alias("Bounties"),

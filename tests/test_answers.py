@@ -42,3 +42,12 @@ def test_first_answer_delay_matches_brute_force(spark):
     n, mean, median = got["2020"]
     assert n == 2 and math.isclose(mean, 2.5) and median == 2.0
     assert got["2021"] == (1, 24.0, 24.0)
+
+
+def test_answers_older_than_their_question_are_ignored(spark):
+    rows = [(1, 1, None, "2020-05-01T12:00:00.000"), (2, 2, 1, "2019-01-01T00:00:00.000"),
+            (3, 2, 1, "2020-05-01T15:00:00.000")]
+    posts = spark.createDataFrame(
+        rows, "Id long, PostTypeId long, ParentId long, CreationDate string")
+    row = first_answer_delay_per_year(posts).first()
+    assert (row["AnsweredQuestions"], row["MeanHours"]) == (1, 3.0)

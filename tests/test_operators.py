@@ -169,3 +169,9 @@ def test_full_outer_merge_of_splits_equals_the_pivot(spark):
     pivot = conditional_pivot(df, ["PostId"], "period", [("before", "B"), ("during", "D"), ("after", "A")])
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, pivot.collect())) == \
         [(1, 1, 2, 0), (2, 0, 0, 1), (3, 0, 1, 0)]
+
+
+def test_table_diff_coerced_refuses_two_integer_types(spark):
+    left = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(SchemaMismatch):
+        table_diff_coerced(left, spark.createDataFrame([(1,)], "a long"))
