@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     sql = sub.add_parser("sql", help="run SQL over the five tables")
     sql.add_argument("tables_dir")
     sql.add_argument("statement")
+    sql.add_argument("--out", help="folder to write the whole answer to, as Parquet")
     stream = sub.add_parser("stream", help="keep one report answer current over arriving files")
     stream.add_argument("name", choices=["posts_per_year", "top_badge_per_year",
                                          "top_users_by_views", "top_questions_by_comment_score",
@@ -75,7 +76,11 @@ def main(argv: list[str] | None = None) -> int:
                        max_files_per_trigger=args.max_files_per_trigger).show(truncate=False)
     elif args.cmd == "sql":
         from forumlens.plans.report import sql_over_tables
-        sql_over_tables(spark, args.tables_dir, args.statement).show(truncate=False)
+        df = sql_over_tables(spark, args.tables_dir, args.statement)
+        if args.out:
+            df.write.parquet(args.out)
+        else:
+            df.show(truncate=False)  # says so itself when it shows only the first rows
     elif args.cmd == "stream":
         _stream(spark, args)
     return 0
