@@ -6,7 +6,7 @@ double-quoted with quotes doubled, and nulls are written as ``NA``.
 
 Reading rules:
 
-* columns are found by their header name, not their position;
+* columns are found by their header name, not their position, file by file;
 * in number columns ``NA``, an empty field and ``""`` are null, anything else
   must be a whole number;
 * in text columns ``NA`` (quoted or not) is null and an empty field is ``''``;
@@ -15,31 +15,38 @@ Reading rules:
 * a record whose fields do not fit their types goes to a quarantine table
   with the reason, instead of the table.
 
-Conversion runs as a Structured Streaming query over the export folder with
-an ``availableNow`` trigger.  The checkpoint records which files each
-micro-batch took; every batch is written under its own ``batch=<id>``
+Conversion runs as a Structured Streaming query over the names of the export's
+files, with an ``availableNow`` trigger.  The checkpoint records which files
+each micro-batch took; every batch is written under its own ``batch=<id>``
 folder with overwrite, so a restart after a stop re-runs the unfinished
 batch in place and never loses or repeats rows.  Gzip files are not
 splittable, so each file is one task; exports with many files spread over
-the cluster, and ``max_files_per_trigger`` bounds the size of one batch.
+the cluster, and a batch takes a few files for every core.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from forumlens.schemas import TABLES
+from forumlens.sources.tables import read_table, table_path
 
 CORRUPT = "_corrupt_record"
 REASON = "Reason"
 RAW = "Raw"
 
-# Files per micro-batch.  Each batch is persisted while its table and
-# quarantine rows are written, so the bound keeps a batch's footprint to a
-# few hundred files however large the export is.
-DEFAULT_FILES_PER_BATCH = 256
+# Each batch is persisted while its table and quarantine rows are written, so
+# a few files a core keep every core busy and the footprint of a batch small.
+FILES_PER_CORE = 4
+
+# What the file-listing source returns; only the path is ever read.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -48,16 +55,40 @@ CSV_OPTIONS = {
     "escape": '"',         # quotes inside fields are doubled
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
-    # Check every file's header against the columns found in the first one,
-    # so a file with other columns or another order fails instead of being
-    # read into the wrong columns.
+    # Check every file's header against the columns it is read with.
     "enforceSchema": "false",
 }
 
 
-def export_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the export's header line (reads one line)."""
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+def _literal_path(path: str) -> str:
+    """A path as Spark's readers take it, with pattern characters escaped."""
+    return "".join("\\" + c if c in "\\*?[]{}" else c for c in path)
+
+
+def files_by_header(spark: SparkSession, files: list[str],
+                    columns: list[str]) -> dict[str, list[str]]:
+    """The files under each distinct header line, line ending included.
+
+    A header is the first line that names every one of ``columns``.  Empty
+    files have none and are left out; any other file without one is an error.
+    """
+    lines = (spark.read.option("lineSep", "\n").text([_literal_path(f) for f in files])
+             .select("value", F.monotonically_increasing_id().alias("at"),
+                     F.col("_metadata.file_path").alias("uri")))
+    names_all = reduce(lambda x, y: x & y, [F.col("value").contains(c) for c in columns])
+    # File URIs are percent-encoded, where a plus sign stands for itself.
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    found = (lines.where(names_all).groupBy("uri").agg(F.min_by("value", "at").alias("header"))
+             .select(path.alias("path"), "header").collect())  # one row a file of the batch
+    groups = defaultdict(list)
+    for row in found:
+        groups[row["header"]].append(row["path"])
+    # The same file may be written file:/x or file:///x.
+    plain = {row["path"].replace("///", "/") for row in found}
+    others = [f for f in files if f.replace("///", "/") not in plain]
+    if others and not spark.read.text([_literal_path(f) for f in others]).isEmpty():
+        raise ValueError(f"export header lacks some of the columns {columns} in {others[:5]}")
+    return dict(groups)
 
 
 def raw_schema(header: list[str]) -> StructType:
@@ -90,8 +121,8 @@ def typed_records(raw: DataFrame, schema: StructType) -> DataFrame:
     """Apply a declared schema by column name to raw text records.
 
     The result has the declared columns in declared order, ``Reason`` (null
-    for a good record, else why the record does not fit), ``Raw`` (the
-    record's fields as read, for review) and the corrupt-record text.
+    for a good record, else why the record does not fit), ``Raw`` (for a bad
+    record, those columns as read) and the corrupt-record text.
     """
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
@@ -108,55 +139,66 @@ def typed_records(raw: DataFrame, schema: StructType) -> DataFrame:
         problems.append(F.when(bad, F.concat(F.lit(f"{f.name}: not {kind}: "), r)))
     malformed = F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed record"))
     reason = F.concat_ws("; ", malformed, *problems)
-    fields = F.struct(*[F.col(f"`{c}`") for c in raw.columns if c != CORRUPT])
+    fields = F.struct(*[F.col(f"`{f.name}`") for f in schema.fields])
     return raw.select(*cols, F.when(reason != "", reason).alias(REASON),
-                      fields.alias(RAW), F.col(CORRUPT))
+                      F.when(reason != "", fields).alias(RAW), F.col(CORRUPT))
+
+
+def read_files(spark: SparkSession, files: list[str], table: str) -> DataFrame:
+    """Typed records of export files, whatever the column order of each.
+
+    Files are read together with the others of the same header line, whose
+    ending also tells how records end, so line breaks in texts stay as written.
+    """
+    schema = TABLES[table]
+    parts = [typed_records(spark.createDataFrame([], raw_schema(schema.names)), schema)]
+    for line, group in (files_by_header(spark, files, schema.names) if files else {}).items():
+        reader = spark.read.schema(raw_schema(next(csv.reader([line.rstrip("\r")]))))
+        ending = "\r\n" if line.endswith("\r") else "\n"
+        raw = reader.options(**CSV_OPTIONS, lineSep=ending).csv([_literal_path(f) for f in group])
+        parts.append(typed_records(raw, schema))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Batch read of one table's export folder into typed records."""
-    header = export_header(spark, path)
-    raw = spark.read.schema(raw_schema(header)).options(**CSV_OPTIONS).csv(path)
-    return typed_records(raw, TABLES[table])
+    files = spark.read.format("binaryFile").load(path).select("path").collect()
+    return read_files(spark, [f["path"] for f in files], table)
 
 
-def _write_batch(table_path: str, quarantine_path: str, schema: StructType):
+def _write_batch(table: str, out_root: str):
+    schema = TABLES[table]
     names = [f"`{f.name}`" for f in schema.fields]
+    stored, quarantine = table_path(out_root, table), table_path(out_root, f"{table}_quarantine")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def write(files: DataFrame, batch_id: int) -> None:
+        paths = [f["path"] for f in files.collect()]
+        batch = read_files(files.sparkSession, paths, table).persist()
         try:
             good = batch.where(F.col(REASON).isNull()).select(*names)
             bad = batch.where(F.col(REASON).isNotNull()).select(REASON, RAW, CORRUPT)
             # Overwriting this batch's own folder makes a re-run idempotent.
-            good.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            good.write.mode("overwrite").parquet(f"{stored}/batch={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         finally:
             batch.unpersist()
     return write
 
 
 def ingest_table(spark: SparkSession, export_path: str, out_root: str, table: str,
-                 checkpoint: str,
-                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Convert one table's CSV export into ``out_root/<table>.parquet``.
 
     Quarantined records go to ``out_root/<table>_quarantine.parquet`` with
     their raw fields and ``Reason``.  Safe to stop and restart with the same
-    ``checkpoint``.  Returns the stored table.
+    ``checkpoint``.  A batch takes ``FILES_PER_CORE`` files for every core
+    unless ``max_files_per_trigger`` says otherwise.  Returns the stored table.
     """
-    from forumlens.sources.tables import read_table, table_path
-
-    schema = TABLES[table]
-    header = export_header(spark, export_path)
-    reader = spark.readStream.schema(raw_schema(header)).options(**CSV_OPTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    typed = typed_records(reader.csv(export_path), schema)
-    out = table_path(out_root, table)
-    quarantine = table_path(out_root, f"{table}_quarantine")
-    query = (typed.writeStream
-             .foreachBatch(_write_batch(out, quarantine, schema))
+    at_once = max_files_per_trigger or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    files = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+             .option("maxFilesPerTrigger", str(at_once)).load(export_path).select("path"))
+    query = (files.writeStream
+             .foreachBatch(_write_batch(table, out_root))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -166,17 +208,13 @@ def ingest_table(spark: SparkSession, export_path: str, out_root: str, table: st
 
 def convert_export(spark: SparkSession, export_dir: str, out_root: str,
                    checkpoint_root: str, tables=tuple(TABLES),
-                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Convert the export folders ``export_dir/<table>/`` of all five tables.
 
     Each table has its own checkpoint under ``checkpoint_root``, so a run
     that stops part-way resumes with the unfinished tables and batches.
     Returns one row per table with its stored and quarantined row counts.
     """
-    from functools import reduce
-
-    from forumlens.sources.tables import table_path
-
     rows = []
     for table in tables:
         stored = ingest_table(spark, f"{export_dir.rstrip('/')}/{table}", out_root, table,

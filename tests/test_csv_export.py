@@ -156,11 +156,34 @@ def test_a_batch_written_but_not_committed_is_replaced_not_repeated(spark, tmp_p
     assert sorted(r.Id for r in again.collect()) == list(range(20))
 
 
-def test_a_file_with_other_column_order_is_refused(spark, tmp_path):
+def test_files_may_order_their_columns_differently(spark, tmp_path):
+    export = tmp_path / "an export+1 [new]" / "badges"
+    _write(export, "part-0.csv.gz", [BADGES_HEADER, "1,7,Teacher,2019-06-01,3,true"])
+    _write(export, "part-1.csv.gz",
+           ["UserId,Id,Name,Date,Class,TagBased,Note", "7,2,Student,2019-06-01,3,true,extra",
+            "x,3,Student,2019-06-01,3,true,extra"])
+    (export / "part-2.csv").touch()  # an empty file holds no records
+    got = ingest_table(spark, str(export).replace("[", "\\[").replace("]", "\\]"),
+                       str(tmp_path / "out"), "badges", str(tmp_path / "ck"))
+    assert sorted((r.Id, r.UserId, r.Name) for r in got.collect()) == [(1, 7, "Teacher"), (2, 7, "Student")]
+    bad = spark.read.parquet(str(tmp_path / "out" / "badges_quarantine.parquet")).collect()
+    assert [(r.Raw.Id, r.Raw.UserId) for r in bad] == [("3", "x")]
+
+
+def test_a_file_without_the_columns_is_refused(spark, tmp_path):
     import pytest
 
-    _write(tmp_path / "badges", "part-0.csv.gz", [BADGES_HEADER, "1,7,Teacher,2019-06-01,3,true"])
-    _write(tmp_path / "badges", "part-1.csv.gz",
-           ["UserId,Id,Name,Date,Class,TagBased", "7,2,Student,2019-06-01,3,true"])
-    with pytest.raises(Exception, match="(?i)header|schema|column"):
-        read_export(spark, str(tmp_path / "badges"), "badges").collect()
+    _write(tmp_path / "badges", "part-0.csv.gz", ["Id,UserId,Name", "1,7,Teacher"])
+    with pytest.raises(ValueError, match="lacks"):
+        read_export(spark, str(tmp_path / "badges"), "badges")
+
+
+def test_line_breaks_in_texts_are_kept_whatever_ends_a_record(spark, tmp_path):
+    text = "a\r\nb\nc\rd"
+    for i, end in enumerate(["\r\n", "\n"]):
+        folder = tmp_path / "badges"
+        folder.mkdir(exist_ok=True)
+        with gzip.open(folder / f"part-{i}.csv.gz", "wt", encoding="utf-8", newline="") as fh:
+            fh.write(BADGES_HEADER + end + f'{i},7,"{text}",2019-06-01,3,true' + end)
+    got = read_export(spark, str(tmp_path / "badges"), "badges").collect()
+    assert [(r.Name, r.TagBased, r.Reason) for r in got] == [(text, True, None)] * 2
