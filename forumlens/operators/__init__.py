@@ -6,7 +6,6 @@ from forumlens.operators.compare import (
     table_diff_coerced,
     widen_to_common_types,
 )
-from forumlens.operators.heavy_hitters import top_frequent_items
 from forumlens.operators.relational import (
     conditional_pivot,
     full_outer_merge,
@@ -32,7 +31,6 @@ __all__ = [
     "share_of_group",
     "table_diff",
     "table_diff_coerced",
-    "top_frequent_items",
     "top_k",
     "top_rows_per_group",
     "widen_to_common_types",

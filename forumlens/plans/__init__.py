@@ -16,7 +16,7 @@ Modules:
 * ``activity``   -- monthly active users.
 * ``quality``    -- missing values, unreadable dates, repeated ids,
                     orphan references, per-user activity.
-* ``approx``     -- top-k that counts only the candidates that can make it.
+* ``approx``     -- top-k answers for which an estimate would do.
 * ``report``     -- the stored five-answer report, the two-form agreement
                     check and SQL over the tables.
 * ``report_sql`` -- the five report answers written as Spark SQL.

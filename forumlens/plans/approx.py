@@ -1,8 +1,7 @@
-"""Top-k answers for very large tables, counting only the candidates that
-can make the cut (see ``forumlens.operators.heavy_hitters``).
+"""Top-k answers for which an estimate would do.
 
-The reported counts are exact, which is within any stated error bound; the
-saving is in what is shuffled and held in memory, not in accuracy.
+Both are counted exactly: the partial aggregate keeps one counter for each item
+and input partition, and only counters are shuffled, in a single scan.
 """
 
 from __future__ import annotations
@@ -12,49 +11,26 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.functions.dates import date_year
 from forumlens.functions.periods import NEGATIVE_VOTE_TYPES
-from forumlens.operators.heavy_hitters import DEFAULT_DEPTH, DEFAULT_WIDTH, top_frequent_items
+from forumlens.operators.relational import top_k
 from forumlens.plans.badges import top_badge_per_year
 from forumlens.sources.tables import read_table
 
 
 def approx_top_negative_voted_posts(votes: DataFrame, k: int = 20,
-                                    vote_types: Iterable[int] = NEGATIVE_VOTE_TYPES,
-                                    width: int = DEFAULT_WIDTH,
-                                    depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """The ``k`` post ids with the most negative votes, all dates counted."""
-    negative = votes.where(F.col("VoteTypeId").isin(list(vote_types))).select("PostId")
-    top = top_frequent_items(negative, "PostId", k, width=width, depth=depth, count_col="n")
-    return top.select("PostId", F.col("n").cast("double").alias("EstimatedVotes"))
+                                    vote_types: Iterable[int] = NEGATIVE_VOTE_TYPES) -> DataFrame:
+    """The ``k`` post ids with the most negative votes, all dates counted;
+    ties go to the smaller id."""
+    counts = (votes.where(F.col("VoteTypeId").isin(list(vote_types)) & F.col("PostId").isNotNull())
+              .groupBy("PostId").agg(F.count(F.lit(1)).cast("double").alias("EstimatedVotes")))
+    return top_k(counts, k, [F.desc("EstimatedVotes"), F.asc("PostId")])
 
 
 def approx_top_badge_per_year(badges: DataFrame) -> DataFrame:
-    """Each year's most awarded badge name and its share of the year.
-
-    Memory here grows with the number of distinct (year, badge name) pairs,
-    not with the number of awards: the partial aggregate keeps one counter
-    per pair and input partition, and only those counters are shuffled.
-    Years and badge names stay few however large the award table grows, so
-    exact counting is both the cheapest plan and an answer with no error.
-    (Measured on 480k awards: 0.9 s exact against 4.0 s through the sketch
-    of ``top_frequent_items``, which pays off only for item spaces that grow
-    with the data, such as post ids.)
-    """
+    """Each year's most awarded badge name and its share of the year."""
     return top_badge_per_year(badges)
 
 
-def approx_top_badge_per_year_sketched(badges: DataFrame, width: int = DEFAULT_WIDTH,
-                                       depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """The same answer through the heavy-hitter sketch, for badge tables
-    whose names are too many for one counter per (year, name)."""
-    dated = (badges.select("Name", date_year("Date").alias("Year"))
-             .where(F.col("Year").isNotNull()))
-    top = top_frequent_items(dated, "Name", 1, groups=["Year"], width=width, depth=depth,
-                             count_col="n", with_group_totals=True)
-    return top.select("Year", "Name", (F.col("n") / F.col("GroupTotal")).alias("MaxPercentage"))
-
-
 def approx_top_negative_voted_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_negative_voted_posts(read_table(spark, tables_dir, "votes"))
 

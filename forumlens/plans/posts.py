@@ -12,6 +12,9 @@ from forumlens.sources.tables import read_table
 QUESTION = 1
 ANSWER = 2
 
+# Owners whose totals are broadcast: at most this many small rows.
+PROLIFIC_OWNERS = 1000
+
 
 def _questions(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("PostTypeId") == QUESTION)
@@ -121,15 +124,19 @@ def top_users_by_views(users: DataFrame, posts: DataFrame, k: int = 10) -> DataF
 def question_view_totals_per_row(posts: DataFrame) -> DataFrame:
     """Every owned question beside its owner's total question views.
 
-    The totals are an aggregate joined back on the owner, rather than a
-    window: a window would put all of one prolific owner's questions in a
-    single task, while the aggregate is combined per partition first.
+    The questions of the ``PROLIFIC_OWNERS`` owners who asked most meet a
+    broadcast of as many totals where they lie.  Only the others are shuffled
+    by owner, and none of those owners has more than a small share of the rows.
     """
-    owned = _questions(posts).where(F.col("OwnerUserId").isNotNull())
-    totals = owned.groupBy("OwnerUserId").agg(F.sum("ViewCount").alias("TotalViews"))
-    return (owned.select("Id", "OwnerUserId", "ViewCount")
-            .join(totals, "OwnerUserId", "inner")
-            .select("Id", "OwnerUserId", "ViewCount", "TotalViews"))
+    owned = (_questions(posts).where(F.col("OwnerUserId").isNotNull())
+             .select("Id", "OwnerUserId", "ViewCount"))
+    totals = owned.groupBy("OwnerUserId").agg(F.sum("ViewCount").alias("TotalViews"),
+                                              F.count(F.lit(1)).alias("Questions"))
+    prolific = F.broadcast(top_k(totals, PROLIFIC_OWNERS, [F.desc("Questions"), F.asc("OwnerUserId")]))
+    columns = ["Id", "OwnerUserId", "ViewCount", "TotalViews"]
+    in_place = owned.join(prolific, "OwnerUserId", "inner").select(columns)
+    others = owned.join(prolific, "OwnerUserId", "left_anti")
+    return in_place.unionByName(others.join(totals, "OwnerUserId", "inner").select(columns))
 
 
 def top_question_per_user(posts: DataFrame) -> DataFrame:

@@ -1,13 +1,10 @@
 """Relational operators, table comparison and heavy-hitter counting."""
 
-import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from forumlens.operators.compare import SchemaMismatch, table_diff, table_diff_coerced
-from forumlens.operators.heavy_hitters import top_frequent_items
 from forumlens.operators.relational import (
     conditional_pivot,
     join_null_safe,
@@ -97,42 +94,6 @@ def test_top_k_and_top_rows_per_group_are_deterministic(spark):
         (g, i, 2, r) for g in range(3) for r, i in ((1, 2), (2, 5)))
 
 
-def _brute_top(items, k):
-    counts = Counter(x for x in items if x is not None)
-    return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
-
-
-@pytest.mark.parametrize("width", [1 << 20, 16, 2])
-def test_top_frequent_items_equals_brute_force_with_a_hot_item(spark, width):
-    rng = random.Random(7)
-    items = [1] * 3000 + [rng.randint(2, 400) for _ in range(6000)] + [None] * 50
-    rng.shuffle(items)
-    df = spark.createDataFrame([(x,) for x in items], "item bigint").repartition(6)
-    got = [(r.item, r.n) for r in top_frequent_items(df, "item", 20, width=width, count_col="n")
-           .orderBy(F.desc("n"), "item").collect()]
-    assert got == _brute_top(items, 20)
-
-
-def test_top_frequent_items_per_group_with_totals(spark):
-    rng = random.Random(3)
-    rows = [(g, rng.choice("aabbbcdefgh")) for g in ("2019", "2020") for _ in range(500)]
-    rows += [("2021", "tie1"), ("2021", "tie0")]
-    df = spark.createDataFrame(rows, "g string, name string")
-    got = {r.g: (r.name, r.n, r.GroupTotal) for r in
-           top_frequent_items(df, "name", 1, groups=["g"], width=4, count_col="n",
-                              with_group_totals=True).collect()}
-    for g in ("2019", "2020", "2021"):
-        names = [n for gg, n in rows if gg == g]
-        best = _brute_top(names, 1)[0]
-        assert got[g] == (best[0], best[1], len(names))
-
-
-def test_top_frequent_items_with_fewer_items_than_k(spark):
-    df = spark.createDataFrame([(5,), (5,), (6,)], "item bigint")
-    got = sorted((r.item, r.Count) for r in top_frequent_items(df, "item", 20).collect())
-    assert got == [(5, 2), (6, 1)]
-
-
 def test_join_with_suffixes_keeps_both_clashing_columns(spark):
     from forumlens.operators.relational import join_with_suffixes
     posts = spark.createDataFrame([(10, 1, "2020"), (11, 2, "2021")], "Id bigint, Owner bigint, Date string")

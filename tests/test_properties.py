@@ -65,36 +65,6 @@ def test_date_validation_equals_python_calendar(spark, texts):
     assert got == expected
 
 
-@SETTINGS
-@given(items=st.lists(st.integers(0, 30), min_size=1, max_size=80),
-       k=st.integers(1, 6), width=st.sampled_from([1, 2, 3, 5, 64]))
-def test_top_frequent_items_equals_brute_force(spark, items, k, width):
-    from forumlens.operators.heavy_hitters import top_frequent_items
-
-    df = spark.createDataFrame([(x,) for x in items], "item bigint")
-    got = sorted((r.item, r.Count) for r in top_frequent_items(df, "item", k, width=width).collect())
-    counts = Counter(items)
-    expected = sorted(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k])
-    assert got == expected
-
-
-@SETTINGS
-@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 9)),
-                     min_size=1, max_size=60),
-       width=st.sampled_from([1, 2, 7]))
-def test_top_frequent_items_per_group_equals_brute_force(spark, rows, width):
-    from forumlens.operators.heavy_hitters import top_frequent_items
-
-    df = spark.createDataFrame(rows, "g string, item bigint")
-    got = sorted((r.g, r.item, r.Count) for r in
-                 top_frequent_items(df, "item", 2, groups=["g"], width=width).collect())
-    expected = []
-    for g in sorted({g for g, _ in rows}):
-        counts = Counter(i for gg, i in rows if gg == g)
-        expected += [(g, i, n) for i, n in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2]]
-    assert got == sorted(expected)
-
-
 @pytest.fixture(scope="module")
 def odd_rows(spark, data_root):
     from forumlens.sources.tables import read_table
