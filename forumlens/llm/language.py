@@ -41,6 +41,11 @@ def letters_of(text: str) -> bytes:
     return " ".join(_WORD.findall(text.lower())).encode("utf-8", "replace")
 
 
+def _draw_limit(count: int) -> int:
+    """The 64-bit hash below which about 4 x ``SAMPLES`` of ``count`` rows fall."""
+    return min(2**63 - 1, -2**63 + 2**64 * 4 * SAMPLES // max(count, 1))
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """A model from ``labelled`` (doc_id, text, lang).
 
@@ -49,13 +54,20 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     without a text or language teach nothing.
     """
     known = labelled.where("text is not null and lang is not null")
+    frequency = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not frequency:
+        return LanguageModel([], [])
     draw = F.xxhash64(F.col("doc_id"), F.lit("sample"))
     start = F.pmod(draw, F.greatest(F.length("text") - SAMPLE_LETTERS, F.lit(1))) + 1
-    drawn = known.select("lang", draw.alias("draw"),
-                         F.substr("text", start.cast("int"), F.lit(SAMPLE_LETTERS)).alias("passage"))
+    # The lowest draws are wanted, so only those below a mark that four times
+    # as many should pass are ranked, however many texts a language has.
+    highest = F.create_map(*[F.lit(x) for lang, count in frequency.items()
+                             for x in (lang, _draw_limit(count))])
+    drawn = known.where(draw <= highest[F.col("lang")]).select(
+        "lang", draw.alias("draw"),
+        F.substr("text", start.cast("int"), F.lit(SAMPLE_LETTERS)).alias("passage"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
     samples = drawn.withColumn("n", first).where(F.col("n") <= SAMPLES).toPandas()
-    frequency = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     passages = {lang: letters_of(" ".join(part.sort_values("n")["passage"]))
                 for lang, part in samples.groupby("lang")}
     languages = sorted((lang for lang, words in passages.items() if words),

@@ -169,6 +169,18 @@ def test_language_on_held_out_texts(spark):
     assert all(r["f"]["lang"] == "und" and r["f"]["rejected"] for r in found if r["doc_id"] >= 99)
 
 
+def test_language_samples_are_the_lowest_draws(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLES", 50)
+    docs = spark.range(4000).selectExpr(
+        "id as doc_id", "translate(cast(id as string), '0123456789', 'abcdefghij') as text",
+        "if(id % 40 = 0, 'rare', 'common') as lang")
+    few = language.learn_languages(docs)
+    monkeypatch.setattr(language, "_draw_limit", lambda count: 2**63 - 1)  # ranks every row
+    assert language.learn_languages(docs) == few
+    assert few.languages == ["common", "rare"] and len(few.dictionaries[0].split()) == 50
+    assert language.learn_languages(docs.limit(0)) == language.LanguageModel([], [])
+
+
 def test_quality_learns_from_document_labels(spark, documents):
     rng = random.Random(8)
     good = [text_of(rng, 150, 5000) for _ in range(60)]
