@@ -18,7 +18,7 @@ Layout:
 * ``functions``    -- column expressions: date validation, years, vote periods.
 * ``sources``      -- stored-table loading and the CSV export ingestion.
 * ``operators``    -- reusable DataFrame operators (joins, pivots, top-k,
-                      table comparison, heavy-hitter counting).
+                      table comparison).
 * ``plans``        -- the queries, one function per answer, plus their jobs.
 * ``streaming``    -- the answers kept current over arriving rows.
 * ``catalog``      -- every job by name; ``python -m forumlens`` runs them.

@@ -14,6 +14,9 @@ Modules:
 * ``votes``      -- vote periods, negative-vote rankings, bounties.
 * ``answers``    -- acceptance, tags, answer counts, first-answer delay.
 * ``activity``   -- monthly active users.
+* ``lifecycle``  -- answer scores, edits, vote peaks, deleted accounts, account
+                    age and retention.
+* ``threads``    -- whole discussions; tags that go together.
 * ``quality``    -- missing values, unreadable dates, repeated ids,
                     orphan references, per-user activity.
 * ``approx``     -- top-k answers for which an estimate would do.

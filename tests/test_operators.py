@@ -1,5 +1,4 @@
-"""Relational operators, table comparison and heavy-hitter counting."""
-
+"""Relational operators and table comparison."""
 
 import pytest
 from pyspark.sql import functions as F
