@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     conv.add_argument("export_dir")
     conv.add_argument("out_dir")
     conv.add_argument("checkpoint_dir")
-    conv.add_argument("--max-files-per-trigger", type=int, default=256)
+    conv.add_argument("--max-files-per-trigger", type=int,
+                      help="files taken at once (default: a few for every core)")
     sql = sub.add_parser("sql", help="run SQL over the five tables")
     sql.add_argument("tables_dir")
     sql.add_argument("statement")
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--tables", help="folder with the posts and users tables")
     stream.add_argument("--once", action="store_true",
                         help="process what has arrived, show the answer and stop")
+    stream.add_argument("--out", help="with --once: write the whole answer here as Parquet")
     stream.add_argument("--interval", default="1 minute")
     stream.add_argument("--answer-every", type=int, default=1,
                         help="rewrite WORK_DIR/answer every N batches while running (0: never)")
@@ -122,7 +124,10 @@ def _stream(spark, args) -> None:
     if not args.once:
         query.awaitTermination()
         return
-    answer().show(50, truncate=False)
+    if args.out:
+        answer().write.parquet(args.out)
+    else:
+        answer().show(50, truncate=False)  # says so itself when it shows only the first rows
 
 
 if __name__ == "__main__":
