@@ -215,6 +215,21 @@ def test_embedding_links(spark, monkeypatch):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(901, 906))
 
 
+@pytest.mark.parametrize("dimension, vectors", [
+    (64, 200), (64, 250_000), (64, 2_500_000), (63, 4000), (1, 1000), (2, 100_000)])
+def test_close_vectors_share_a_cap_at_every_size(dimension, vectors):
+    rng = np.random.default_rng(11)
+    one, other = rng.normal(size=(2, 1000, dimension))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other /= np.maximum(np.linalg.norm(other, axis=1), 1e-12)[:, None]
+    other = 0.93 * one + (1 - 0.93 ** 2) ** 0.5 * other
+    codes = embedding_links.ProductCodes(dimension, vectors, 0.93)
+    caps = list(zip(codes.decode(one), codes.decode(other)))
+    assert np.mean([np.intersect1d(a, b).size > 0 for a, b in caps]) >= 0.995
+    assert np.mean([len(a) for a, _ in caps]) < 1000
+
+
 def test_shards(spark, documents):
     rng = random.Random(10)
     texts = ODD + [text_of(rng, rng.randrange(1, 60)) for _ in range(400)] + ["same words"] * 50
