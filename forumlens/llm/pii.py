@@ -101,13 +101,21 @@ _DIGIT = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + ")"
 _BETWEEN = r"[ ,-]{1,2}"
 _SPELLED = re.compile(rf"\b(plus )?({_DIGIT}(?:{_BETWEEN}{_DIGIT}){{2,}})\b", re.I)
 _AT, _DOT = "(?:at|arroba|chez|bei)", "(?:dot|punkt|point|punto)"
-_WRAPPED = re.compile(rf" ?[\[({{<] ?(?:({_AT}|@)|{_DOT}|\.) ?[\])}}>] ?", re.I)
-_SPOKEN = re.compile(rf"(?<=[A-Za-z0-9]) (?:{_DOT} (?=[A-Za-z0-9])"
+# Both start with a plain character: such patterns are searched for fast.
+_WRAPPED = re.compile(rf"[\[({{<] ?(?:({_AT}|@)|{_DOT}|\.) ?[\])}}>] ?", re.I)
+_SPOKEN = re.compile(rf" (?<=[A-Za-z0-9] )(?:{_DOT} (?=[A-Za-z0-9])"
                      rf"|({_AT}) (?=[A-Za-z0-9-]+(?: {_DOT} [A-Za-z0-9-]+)+))", re.I)
-#: What any disguise with "dot" or a wrapped sign contains, in lower case.
-_CUES = (" dot ", " punkt ", " point ", " punto ", "at)", "at]", "at}", "at>", "@)", "@]", "@}",
-         "@>", "dot)", "dot]", "dot}", "dot>", "arroba)", "arroba]", " at )", " at ]", " dot )",
-         " dot ]", "punkt)", "punkt]", "punto)", "punto]", "point)", "point]", "bei)", "chez)")
+
+
+def _signs(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, sign) of every wrapped or spoken "at" and "dot"."""
+    end = 0
+    for match in _WRAPPED.finditer(text):
+        start = match.start()
+        yield start - (start > end and text[start - 1] == " "), match.end(), "@" if match[1] else "."
+        end = match.end()
+    for match in _SPOKEN.finditer(text):
+        yield *match.span(), "@" if match[1] else "."
 
 
 class Rewritten:
@@ -148,10 +156,7 @@ def undisguise(text: str) -> Rewritten | None:
     for match in _SPELLED.finditer(plain):
         digits = (_DIGIT_WORDS[w] for w in re.findall(_DIGIT, match[2].lower()))
         found.append((*match.span(), "+" * bool(match[1]) + "".join(digits)))
-    lowered = plain.lower()
-    if any(cue in lowered for cue in _CUES):
-        for pattern in (_WRAPPED, _SPOKEN):
-            found += [(*m.span(), "@" if m[1] else ".") for m in pattern.finditer(plain)]
+    found += _signs(plain)
     if plain is text and not found:
         return None
     apart, end = [], 0

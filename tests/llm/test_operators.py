@@ -122,6 +122,12 @@ def test_contamination_equals_brute_force(spark, documents):
     ("write to ann.lee@mail.example.com.", ["email:ann.lee@mail.example.com"]),
     ("ann dot lee at example dot com", ["email:ann dot lee at example dot com"]),
     ("x ann [at] example [dot] com y", ["email:ann [at] example [dot] com"]),
+    ("to jane@example[.]com", ["email:jane@example[.]com"]),
+    ("to jane [at] [dot] x", []),
+    ("to jane[chez]example.com, jo [bei] example.com", [
+        "email:jane[chez]example.com", "email:jo [bei] example.com"]),
+    ("to jane{ at }example(.)com", ["email:jane{ at }example(.)com"]),
+    ("on 10[.]0[.]0[.]1", ["ip:10[.]0[.]0[.]1"]),
     ("card 4111 1111-1111 1111, not 4111 1111 1111 1112", ["card:4111 1111-1111 1111"]),
     ("at 10.0.0.1 and 999.0.0.1", ["ip:10.0.0.1"]),
     ("call plus four nine five five five one two three four", [
