@@ -11,7 +11,7 @@ places in the original.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -171,20 +171,22 @@ def find_spans(text: str | None) -> list[Span]:
     """Everything found, by kind and then start.  Null and empty texts have none.
 
     Plain finds always stay.  A disguised one is added where it overlaps none
-    of the others.
+    of them, or wholly contains those it overlaps: they are fragments of it.
     """
     if not text:
         return []
     spans = [Span(*found, False) for found in find_plain(text)]
     rewritten = undisguise(text)
     if rewritten:
-        taken = sorted((s.start, s.end) for s in spans)
+        plain = [[s for s in spans if s.kind == kind] for kind in KINDS]
         for kind, start, end in find_plain(rewritten.text):
             start, end = rewritten.source_span(start, end)
-            after = bisect_right(taken, (start, end))
-            clear = (after == len(taken) or taken[after][0] >= end) and \
-                all(stop <= start for _, stop in taken[max(0, after - 4):after])
-            if clear:
+            # Finds of one kind lie apart and in order.
+            overlapped = [s for of_kind in plain for s in of_kind[
+                bisect_right(of_kind, start, key=lambda s: s.end):
+                bisect_left(of_kind, end, key=lambda s: s.start)]]
+            if all(start <= s.start and s.end <= end and s.end - s.start < end - start
+                   for s in overlapped):
                 spans.append(Span(kind, start, end, True))
     return sorted(spans, key=lambda s: (KINDS.index(s.kind), s.start))
 

@@ -139,6 +139,15 @@ def test_personal_data(text, found):
     assert text is None or all(f.split(":")[1] not in pii.redact(text) for f in found)
 
 
+@pytest.mark.parametrize("address", ["j\u043ehn@example.com", "john@example.c\u043em"])
+def test_fragments_of_a_disguised_address(address):
+    text = f"to {address} now"  # made up, with a Cyrillic letter
+    spans = pii.find_spans(text)
+    assert pii.Span("email", 3, 3 + len(address), True) in spans
+    assert [s.disguised for s in spans].count(False) == 1
+    assert pii.redact(text) == "to [EMAIL] now"
+
+
 def test_secrets(spark, documents):
     texts = ODD + ["é password = 'abcdef12' x", "token=abc secret: zzzzzz1", "AKIA" + "Q7" * 8,
                    "id 0123456789abcdef01234567 end", "key Zk3vQ9xLr7TbN2mYp8WdHs5J here"]
