@@ -99,8 +99,12 @@ _DIGIT_WORDS = {word: str(digit) for words in (
 ) for digit, word in enumerate(words.split())}
 _DIGIT = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + ")"
 _BETWEEN = r"[ ,-]{1,2}"
-_SPELLED = re.compile(rf"\b(plus )?({_DIGIT}(?:{_BETWEEN}{_DIGIT}){{2,}})\b", re.I)
 _AT, _DOT = "(?:at|arroba|chez|bei)", "(?:dot|punkt|point|punto)"
+_SPELLED = re.compile(rf"\b(plus )?({_DIGIT}(?:{_BETWEEN}{_DIGIT})*)\b", re.I)
+#: One or two digit words count as digits only next to other parts of a number.
+_GAP = r"[][ (){}<>.,-]{0,4}"
+_NUMBER_BEFORE = re.compile(rf"(?:[0-9+]|\b(?:{_DIGIT}|{_DOT})){_GAP}$", re.I)
+_NUMBER_AFTER = re.compile(rf"{_GAP}(?:[0-9]|(?:{_DIGIT}|{_DOT})\b)", re.I)
 # Both start with a plain character: such patterns are searched for fast.
 _WRAPPED = re.compile(rf"[\[({{<] ?(?:({_AT}|@)|{_DOT}|\.) ?[\])}}>] ?", re.I)
 _SPOKEN = re.compile(rf" (?<=[A-Za-z0-9] )(?:{_DOT} (?=[A-Za-z0-9])"
@@ -154,8 +158,10 @@ def undisguise(text: str) -> Rewritten | None:
         plain = text.translate(_LOOKALIKE_TABLE)  # one character for one
     found = []
     for match in _SPELLED.finditer(plain):
-        digits = (_DIGIT_WORDS[w] for w in re.findall(_DIGIT, match[2].lower()))
-        found.append((*match.span(), "+" * bool(match[1]) + "".join(digits)))
+        digits = [_DIGIT_WORDS[w] for w in re.findall(_DIGIT, match[2].lower())]
+        if len(digits) > 2 or match[1] or _NUMBER_AFTER.match(plain, match.end()) \
+                or _NUMBER_BEFORE.search(plain[max(0, match.start() - 12):match.start()]):
+            found.append((*match.span(), "+" * bool(match[1]) + "".join(digits)))
     found += _signs(plain)
     if plain is text and not found:
         return None

@@ -132,6 +132,11 @@ def test_contamination_equals_brute_force(spark, documents):
     ("at 10.0.0.1 and 999.0.0.1", ["ip:10.0.0.1"]),
     ("call plus four nine five five five one two three four", [
         "phone:plus four nine five five five one two three four"]),
+    ("at one two seven dot zero dot zero dot one now", [
+        "ip:one two seven dot zero dot zero dot one"]),
+    ("call +1 555 one two 3 4567 now", ["phone:+1 555 one two 3 4567"]),
+    ("call plus one 555 123 four five 67", ["phone:plus one 555 123 four five 67"]),
+    ("one or two of the 3 shops, plus one more", []),
     ("we looked at example shops and the dot on the map", []), (None, []), ("", []),
 ])
 def test_personal_data(text, found):
