@@ -17,6 +17,7 @@ import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,17 +36,26 @@ SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
          r"""|\s+(?!\S)|\s+""")
 
 
-def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """A byte-level encoding from lines of a base-64 token and its rank."""
-    pairs = map(str.split, vocabulary.splitlines())
+class Vocabulary(NamedTuple):
+    """Lines of a base-64 token and its rank, and the ids of the tokens that
+    stand for a whole text such as ``<|endoftext|>`` wherever it occurs."""
+
+    ranks: str
+    added: dict[str, int]
+
+
+def byte_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    """A byte-level encoding that knows the added tokens."""
+    pairs = map(str.split, vocabulary.ranks.splitlines())
     return tiktoken.Encoding(
-        "documents", pat_str=SPLIT, special_tokens={},
+        "documents", pat_str=SPLIT, special_tokens=vocabulary.added,
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str | None) -> bytes:
     """A document's ids, the end token last, as unsigned 32-bit integers."""
-    return array("I", [*encoding.encode_ordinary(text or ""), END_TOKEN]).tobytes()
+    ids = encoding.encode(text or "", allowed_special="all")
+    return array("I", [*ids, END_TOKEN]).tobytes()
 
 
 def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -57,7 +67,8 @@ def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
         start += size
 
 
-def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int, keep_ids: bool) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int,
+                     keep_ids: bool) -> DataFrame:
     """One row per piece of every document: doc_id, piece, start, length,
     ids_crc32 and, if asked for, the ids."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -203,12 +214,12 @@ def plan_sequences(histogram: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first_rank", "ranks", "first_sequence", "offset"])
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024,
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024,
                    keep_ids: bool = True) -> DataFrame:
     """Every piece of every document with its place in a sequence.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
-    ``vocabulary`` is the content of a byte-level rank file.
+    ``vocabulary`` is byte-level.
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset,
     and the piece's ``ids`` unless ``keep_ids`` is off.  A null or empty text is
     just its end token.  Repeated rows are packed once each; an empty table

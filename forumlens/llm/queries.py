@@ -5,6 +5,7 @@ Each takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,14 +25,16 @@ from forumlens.llm import (
 )
 from forumlens.llm.staging import documents, in_fold
 
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k"
 
 
-def read_vocabulary(folder: str | None = None) -> str:
-    """A tokenizer file's content; the folder defaults to TOKENIZER_DIR."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    with open(path, encoding="utf-8") as file:
-        return file.read()
+def read_vocabulary(folder: str | None = None) -> packing.Vocabulary:
+    """The tokenizer's ranks and added tokens; the folder defaults to TOKENIZER_DIR."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    with open(f"{path}.tiktoken", encoding="utf-8") as ranks, \
+            open(f"{path}.json", encoding="utf-8") as whole:
+        added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+        return packing.Vocabulary(ranks.read(), added)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def test_packing_is_a_round_trip(spark, documents):
     from tokenizers import Tokenizer
 
     rng = random.Random(4)
-    texts = ODD + [text_of(rng, rng.randrange(1, 120)) for _ in range(150)]
+    texts = ODD + [text_of(rng, rng.randrange(1, 120)) for _ in range(150)] + [
+        "one text <|endoftext|> and<|endoftext|><|endoftext|>another"]
     rows = packing.pack_documents(documents(texts), read_vocabulary(), capacity=64).collect()
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for at, text in enumerate(texts):
