@@ -44,6 +44,51 @@ NOTICES = [
             "with or without fee is hereby granted"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, "
             "are permitted provided that the following conditions are met"),
+    # Usual short forms.
+    ("MIT", "under the MIT License"),
+    ("ISC", "under the ISC License"),
+    ("BSD", "under the BSD License"),
+    ("BSD", "BSD 2-Clause License"),
+    ("BSD", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("GPL-2.0", "GNU GPL v2"),
+    ("GPL-3.0", "GNU GPL v3"),
+    ("GPL-2.0", "GNU General Public License v2.0"),
+    ("GPL-3.0", "GNU General Public License v3.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    ("EPL-1.0", "Eclipse Public License v 1.0"),
+    ("EPL-2.0", "Eclipse Public License v 2.0"),
+    ("EPL-2.0", "the Eclipse Public License 2.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    # Titles and first sentences of whole licences.  Of near-equal ones, the
+    # words that differ must touch more shingles than a match may lack.
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June"),
+    ("LGPL-2.1", "Lesser General Public License Version 2.1, February"),
+    ("LGPL-3.0", "Lesser General Public License Version 3, 29 June"),
+    ("AGPL-3.0", "Affero General Public License Version 3, 19 November"),
+    ("Unlicense", "free and unencumbered software released into the public"),
+    # File headers of the GNU licences.
+    *((name, f"{terms} as published by the Free Software Foundation, either version {version}")
+      for name, terms, version in (
+          ("GPL-2.0", "under the terms of the GNU General Public License", "2 of the License"),
+          ("GPL-3.0", "under the terms of the GNU General Public License", "3 of the License"),
+          ("LGPL-2.1", "the terms of the GNU Lesser General Public License", "2.1 of the"),
+          ("LGPL-3.0", "the terms of the GNU Lesser General Public License", "3 of the License"),
+          ("AGPL-3.0", "the terms of the GNU Affero General Public License", "3 of the License"))),
+    # Identifiers for machines.
+    *((name, f"SPDX-License-Identifier: {identifier}") for name, identifier in (
+        ("MIT", "MIT"), ("ISC", "ISC"), ("Unlicense", "Unlicense"), ("BSD", "BSD-2-Clause"),
+        ("BSD", "BSD-3-Clause"), ("CC-BY-4.0", "CC-BY-4.0"), ("CC-BY-SA-4.0", "CC-BY-SA-4.0"),
+        *((name, name) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+                                    "AGPL-3.0", "MPL-2.0", "EPL-2.0", "CC0-1.0")))),
 ]
 
 

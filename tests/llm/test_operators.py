@@ -175,6 +175,27 @@ def test_licenses(spark, documents):
     assert {g[0] for g in got} == set(range(len(ODD) + 1, len(ODD) + 1 + len(licenses.NOTICES)))
 
 
+def test_licenses_by_usual_headers(spark, documents):
+    gnu = ("This program is free software: you can redistribute it and/or modify\n# it under the terms "
+           "of the GNU {}General Public License as published by\n# the Free Software Foundation, "
+           "either version {} of the License, or\n# (at your option) any later version.")
+    texts = {
+        "Licensed under the MIT License. See LICENSE for details.": "MIT",
+        gnu.format("", "3"): "GPL-3.0", gnu.format("", "2"): "GPL-2.0",
+        gnu.format("Lesser ", "3"): "LGPL-3.0", gnu.format("Lesser ", "2.1"): "LGPL-2.1",
+        gnu.format("Affero ", "3"): "AGPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "LGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n"
+        " * License, v. 2.0. If a copy of the MPL was not distributed": "MPL-2.0",
+        "made available under the terms of the Eclipse Public License 2.0 which": "EPL-2.0",
+        "Dedicated to the public under CC0 1.0 Universal.": "CC0-1.0",
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1"}
+    got = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(documents(list(texts))).collect()}
+    assert got == set(enumerate(texts.values(), 1))
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(7)
     words = {"en": "the and that with from this have which".split(),
