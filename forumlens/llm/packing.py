@@ -12,50 +12,27 @@ length and rank.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.llm.byte_tokens import ByteEncoder, Vocabulary
 from forumlens.llm.staging import number_within, stage_table
 
 END_TOKEN = 2
+SHARES = (1.0, 0.9, 0.75, 0.5, 0.0)   # of the fitted repeats, rounded down
 
 
-#: How the vocabulary's texts are split before their bytes are merged.
-SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
-         r"""|\s+(?!\S)|\s+""")
-
-
-class Vocabulary(NamedTuple):
-    """Lines of a base-64 token and its rank, and the ids of the tokens that
-    stand for a whole text such as ``<|endoftext|>`` wherever it occurs."""
-
-    ranks: str
-    added: dict[str, int]
-
-
-def byte_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    """A byte-level encoding that knows the added tokens."""
-    pairs = map(str.split, vocabulary.ranks.splitlines())
-    return tiktoken.Encoding(
-        "documents", pat_str=SPLIT, special_tokens=vocabulary.added,
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-
-
-def token_ids(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+def token_ids(encoder: ByteEncoder, text: str | None) -> bytes:
     """A document's ids, the end token last, as unsigned 32-bit integers."""
-    ids = encoding.encode(text or "", allowed_special="all")
-    return array("I", [*ids, END_TOKEN]).tobytes()
+    return array("I", [*encoder.ids(text or ""), END_TOKEN]).tobytes()
 
 
 def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -74,11 +51,11 @@ def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int,
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(shared.value)
+        encoder = ByteEncoder(shared.value)
         for batch in batches:
             rows, buffers = [], []
             for at, text in enumerate(batch.column("text")):
-                ids = token_ids(encoding, text.as_py())
+                ids = token_ids(encoder, text.as_py())
                 for piece, (start, size) in enumerate(cut(len(ids) // 4, capacity)):
                     own = ids[4 * start:4 * (start + size)]
                     rows.append((at, piece, start, size, zlib.crc32(own)))
@@ -180,29 +157,39 @@ def best_fit(left: dict[int, int], capacity: int) -> Iterator[tuple[tuple[int, .
                 lengths.remove(n)
 
 
+def fill_sequences(histogram: np.ndarray, patterns: list[tuple[int, ...]],
+                   times: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """(pattern, repeats) placing every piece: first the patterns, most repeated
+    first and as often as asked and possible, then the rest by best fit."""
+    left = {int(n): int(histogram[n]) for n in np.flatnonzero(histogram)}
+    chosen: list[tuple[tuple[int, ...], int]] = []
+    for p in np.argsort(-times, kind="stable")[:np.count_nonzero(times)]:
+        possible = min([int(times[p])] + [left[n] // patterns[p].count(n) for n in patterns[p]])
+        if possible:
+            chosen.append((patterns[p], possible))
+            for n in patterns[p]:
+                left[n] -= possible
+    return chosen + list(best_fit(left, len(histogram) - 1))
+
+
 def plan_sequences(histogram: np.ndarray) -> pd.DataFrame:
     """Where the ranks of each length go.
 
+    Fitted repeats can't all be met once they are whole numbers, and pieces that
+    patterns use up are missing where best fit needs them.  So several shares of
+    the fitted repeats are tried, none at all among them, and the plan with the
+    fewest sequences is taken: it never needs more than best fit alone.
+
     One row (length, first_rank, ranks, first_sequence, offset) says that the
     pieces of that length with those ranks take one place each in as many
     consecutive sequences, at that offset.
     """
     capacity = len(histogram) - 1
-    left = {int(n): int(histogram[n]) for n in np.flatnonzero(histogram)}
     patterns = fill_patterns(histogram)
     repeats = fit_repeats(histogram, patterns)
-    chosen: list[tuple[tuple[int, ...], int]] = []
-    for p in np.argsort(-repeats):
-        times = min([int(repeats[p] + 0.5)]
-                    + [left[n] // patterns[p].count(n) for n in patterns[p]])
-        if times <= 0:
-            if repeats[p] < 0.5:
-                break
-            continue
-        chosen.append((patterns[p], times))
-        for n in patterns[p]:
-            left[n] -= times
-    chosen += best_fit(left, capacity)
+    plans = [fill_sequences(histogram, patterns, times) for times in
+             (np.floor(repeats + 0.5), *(np.floor(share * repeats) for share in SHARES))]
+    chosen = min(plans, key=lambda plan: sum(times for _, times in plan))
     rows, next_rank, sequence = [], dict.fromkeys(range(capacity + 1), 0), 0
     for pattern, times in chosen:
         offset = 0

@@ -5,13 +5,18 @@ Each takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm import (
+    alignment,
+    conversations,
     decontamination,
     embedding_links,
     language,
@@ -23,18 +28,20 @@ from forumlens.llm import (
     sharding,
     simhash,
 )
+from forumlens.llm.byte_tokens import Vocabulary
 from forumlens.llm.staging import documents, in_fold
 
 TOKENIZER = "byte_bpe_50k"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
-def read_vocabulary(folder: str | None = None) -> packing.Vocabulary:
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
     """The tokenizer's ranks and added tokens; the folder defaults to TOKENIZER_DIR."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
     with open(f"{path}.tiktoken", encoding="utf-8") as ranks, \
             open(f"{path}.json", encoding="utf-8") as whole:
         added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
-        return packing.Vocabulary(ranks.read(), added)
+        return Vocabulary(ranks.read(), added)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +150,46 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(documents(spark, tables_dir)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _turn_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """SHA-256 over the lines of each conversation, whose rows come in order."""
+    current, digest = None, None
+    for batch in batches:
+        done = []
+        for key, line in zip(batch["key"], batch["line"]):
+            if digest is None or key != current:
+                if digest is not None:
+                    done.append((current, digest.hexdigest()))
+                current, digest = key, hashlib.sha256(line.encode())
+            else:
+                digest.update(b"\n" + line.encode())
+        yield pd.DataFrame(done, columns=["key", "repaired_sha256"])
+    if digest is not None:
+        yield pd.DataFrame([(current, digest.hexdigest())], columns=["key", "repaired_sha256"])
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of every
+    conversation in ``turns``."""
+    repair = conversations.repair_conversations(turns)
+    lines = repair.turns.select(F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key"),
+                                "position", F.concat_ws(":", "role", "text").alias("line"))
+    digests = (lines.repartition("key").sortWithinPartitions("key", "position")
+               .select("key", "line").mapInPandas(_turn_digests, "key string, repaired_sha256 string"))
+    return (repair.findings
+            .withColumn("key", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
+            .join(digests, "key", "left").drop("key")
+            .withColumn("repaired_sha256",
+                        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256))))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens correspond between two tokenizers."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER), "rb") as model:
+        found = alignment.align_tokenizers(
+            documents(spark, tables_dir), read_vocabulary()._replace(added={}), model.read())
+    # A token of each side ends at every shared end, so links and groups pair off.
+    return found.documents.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
+        "count_sum", "groups_sha256")
