@@ -14,4 +14,7 @@ tables.
 * ``quality``         -- document quality from attention over passages
 * ``licenses``        -- licence notices inside documents
 * ``sharding``        -- balanced shards of indivisible groups
+* ``alignment``       -- tokens of two tokenizers that stand for the same text
+* ``conversations``   -- repair of missing, repeated, cut or mislabelled turns
+* ``language_model``  -- likelihood of texts under a word-pair model of the corpus
 """

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.byte_tokens import ByteEncoder, Vocabulary, token_bytes
-from forumlens.llm.staging import stage_table
+from forumlens.llm.staging import slices, stage_table
 
 SLICE_BYTES = 4 << 20    # text worked on at a time; a longer text is worked on alone
 END_BITS = 40            # of a join key; the document's index takes the higher ones
@@ -43,16 +43,6 @@ class Alignment(NamedTuple):
     pairs: DataFrame
 
 
-def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """(start, length) of consecutive rows of at most ``most`` in all, or one row."""
-    ends, start = np.cumsum(sizes), 0
-    while start < len(sizes):
-        before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield start, stop - start
-        start = stop
-
-
 class Tokens:
     """Flattened tokens of some documents in one tokenizer."""
 
@@ -135,7 +125,7 @@ def _linked_documents(docs: DataFrame, vocabulary: Vocabulary, piece_model: byte
         digits = _digits(max(len(entries_a), len(entries_b)))
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
-            for start, length in _slices(sizes, SLICE_BYTES):
+            for start, length in slices(sizes, SLICE_BYTES):
                 yield work(batch.slice(start, length), encoder, pieces, entries_a, entries_b, digits)
 
     def work(batch: pa.RecordBatch, encoder: ByteEncoder,
@@ -170,7 +160,7 @@ def _linked_documents(docs: DataFrame, vocabulary: Vocabulary, piece_model: byte
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.list_value_length(batch.column("a")).to_numpy()
-        for start, length in _slices(sizes, SLICE_BYTES):
+        for start, length in slices(sizes, SLICE_BYTES):
             part = batch.slice(start, length)
             pairs = pa.table({name: pc.list_flatten(part.column(name)) for name in ("a", "b")})
             counted = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
@@ -207,7 +197,7 @@ def align_tokenizers(docs: DataFrame, vocabulary: Vocabulary, piece_model: bytes
         known, times, leads = shared.value
         for batch in batches:
             sizes = pc.list_value_length(batch.column("a")).to_numpy()
-            for start, length in _slices(sizes, SLICE_BYTES):
+            for start, length in slices(sizes, SLICE_BYTES):
                 part = batch.slice(start, length)
                 own_a, own_b = (pc.list_flatten(part.column(name)).to_numpy().astype(np.int64)
                                 for name in ("a", "b"))

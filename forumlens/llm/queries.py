@@ -20,6 +20,7 @@ from forumlens.llm import (
     decontamination,
     embedding_links,
     language,
+    language_model,
     licenses,
     packing,
     pii,
@@ -193,3 +194,12 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.documents.select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
         "count_sum", "groups_sha256")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of them teach the model nothing."""
+    docs, held_out = documents(spark, tables_dir), in_fold("doc_id", 5, 1)
+    model = language_model.learn_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.words.totals["count"]).cast("long").alias("train_tokens"), "base_score", "score")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,16 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of consecutive rows of at most ``most`` in all, or one row."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield start, stop - start
+        start = stop
+
+
 def number_within(df: DataFrame, keys: list[str], identity: list[str], name: str,
                   largest_group: int, rows_per_bucket: int = 4096) -> DataFrame:
     """Adds ``name``: 0, 1, 2, ... without gaps inside each group of ``keys``.
