@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from forumlens.llm.sorted_arrays import SortedArrays, store_sorted
 from forumlens.llm.staging import slices
 
-SLICE_BYTES = 16 << 20      # text worked on at a time
-SHARD_BYTES = 32 << 20      # training text per file of counts
+SLICE_BYTES = 4 << 20      # text worked on at a time
+SHARD_BYTES = 16 << 20      # training text per file of counts
 WORD_BITS = 32              # of a word's number in a pair's key
 END = xxhash.xxh64_intdigest(b" ") >> 1   # no word holds a blank
 
