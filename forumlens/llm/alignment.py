@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from forumlens.llm.byte_tokens import ByteEncoder, Vocabulary, token_bytes
 from forumlens.llm.staging import slices, stage_table
 
-SLICE_BYTES = 4 << 20    # text worked on at a time; a longer text is worked on alone
+SLICE_BYTES = 1 << 19    # text worked on at a time; a longer text is worked on alone
 END_BITS = 40            # of a join key; the document's index takes the higher ones
 SEPARATORS = (",", "|", ";")
 
@@ -119,8 +119,7 @@ def _linked_documents(docs: DataFrame, vocabulary: Vocabulary, piece_model: byte
         own, model = shared.value
         encoder = ByteEncoder(own)
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        entries = dict(map(reversed, token_bytes(own).items()))
-        entries_a = pa.array([entries.get(n, b"") for n in range(max(entries) + 1)], pa.large_binary())
+        entries_a = pa.array(sorted(ranks := token_bytes(own), key=ranks.get), pa.large_binary())
         entries_b = _piece_bytes(pieces)
         digits = _digits(max(len(entries_a), len(entries_b)))
         for batch in batches:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+from functools import cached_property
 from typing import NamedTuple
 
 import tiktoken
@@ -38,12 +39,17 @@ class ByteEncoder:
     ordinary text."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        ranks = token_bytes(vocabulary)
-        self._added = vocabulary.added
-        self._split = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks,
-                                        special_tokens=vocabulary.added)
-        self._whole = tiktoken.Encoding("runs", pat_str=r"(?s).+", mergeable_ranks=ranks,
-                                        special_tokens={})
+        self._vocabulary, self._added = vocabulary, vocabulary.added
+        self._split = self._encoding(SPLIT, vocabulary.added)
+
+    def _encoding(self, pattern: str, added: dict[str, int]) -> tiktoken.Encoding:
+        return tiktoken.Encoding("documents", pat_str=pattern, special_tokens=added,
+                                 mergeable_ranks=token_bytes(self._vocabulary))
+
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        """Takes a text as one piece; hardly any corpus needs it."""
+        return self._encoding(r"(?s).+", {})
 
     def ids(self, text: str) -> list[int]:
         if len(text) < LONG_TEXT:
