@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Settings for very large inputs: start every shuffle wide and let adaptive
@@ -76,3 +76,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/forumlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the cluster's shared checkpoint folder and read back.
+
+    This cuts the lineage: a lost executor costs the tasks it was running,
+    not the work before them.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
