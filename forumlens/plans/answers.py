@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.functions.dates import date_year, valid_date
+from forumlens.functions.dates import date_day, date_year, valid_date
 from forumlens.operators.relational import top_rows_per_group
 from forumlens.sources.tables import read_table
 
@@ -141,14 +141,23 @@ def first_answer_delay_per_year(posts: DataFrame, accuracy: int = 10000) -> Data
     question; answers dated before their question are ignored.
     The median is ``percentile_approx`` with the given accuracy: its rank
     error is at most 1/accuracy of the year's count, in bounded memory.
+
+    Of later days only a question's first answer of each matters, so a question
+    with very many answers meets its list of days.  Single answers are looked at
+    on the day of the question alone.
     """
     answers = (posts.where((F.col("PostTypeId") == ANSWER) & F.col("ParentId").isNotNull())
-               .select(F.col("ParentId").alias("Id"), clock_seconds("CreationDate").alias("a")))
+               .select(F.col("ParentId").alias("Id"), clock_seconds("CreationDate").alias("a"),
+                       date_day("CreationDate").alias("day")).where(F.col("day").isNotNull()))
     q = (_questions(posts)
-         .select("Id", date_year("CreationDate").alias("Year"),
+         .select("Id", date_year("CreationDate").alias("Year"), date_day("CreationDate").alias("asked"),
                  clock_seconds("CreationDate").alias("q"))
          .where(F.col("Year").isNotNull()))
-    hours = (q.join(answers, "Id").where(F.col("a") >= F.col("q"))
+    later = answers.groupBy("Id", "day").agg(F.min("a").alias("a"))
+    same_day = answers.withColumnRenamed("day", "asked")
+    hours = (q.join(later, "Id").where(F.col("day") > F.col("asked")).select("Id", "Year", "q", "a")
+             .unionByName(q.join(same_day, ["Id", "asked"]).where(F.col("a") >= F.col("q"))
+                          .select("Id", "Year", "q", "a"))
              .groupBy("Id", "Year", "q").agg(F.min("a").alias("a"))
              .select("Year", ((F.col("a") - F.col("q")) / 3600).alias("h")))
     return hours.groupBy("Year").agg(

@@ -102,6 +102,43 @@ def suggest_answerers(posts: DataFrame, users: DataFrame, k: int = 5) -> DataFra
             .select("QuestionId", (F.col("at") + 1).cast("long").alias("Place"), "s.UserId", "s.TagScore"))
 
 
+def answer_communities(posts: DataFrame, rounds: int = 20, settled: float = 0.001) -> DataFrame:
+    """Groups of users who mostly answer each other's questions.
+
+    Everyone starts as a group of their own.  In each round, users join the group to
+    which most of their answers, given and received, lead; a tie goes to the smallest
+    group id, and the present group counts like one answer.  Only about half of the
+    users move in a round, chosen by a hash that changes from round to round, so that
+    two users never keep swapping groups.  It ends after ``rounds``, or when two
+    rounds in a row moved at most the share ``settled``.  The same posts always give
+    the same groups.  A group is named by its smallest member.
+    """
+    links = answer_links(posts)
+    both = stage_table(
+        links.unionByName(links.select(F.col("UserId").alias("AskerId"), F.col("AskerId").alias("UserId"),
+                                       "Answers"))
+        .groupBy(F.col("AskerId").alias("OtherId"), "UserId").agg(F.sum("Answers").alias("Answers")),
+        "answer-ties")
+    groups = stage_table(both.select("UserId").distinct().withColumn("label", F.col("UserId")), "labels")
+    users, quiet = groups.count(), 0
+    for number in range(rounds):
+        own = groups.select("UserId", "label", F.lit(1).cast("long").alias("Answers"))
+        pull = (both.join(groups.withColumnRenamed("UserId", "OtherId"), "OtherId")
+                .select("UserId", "label", "Answers").unionByName(own)
+                .groupBy("UserId", "label").agg(F.sum("Answers").alias("n"))
+                .groupBy("UserId").agg(F.min(F.struct((-F.col("n")).alias("n"), "label"))["label"].alias("best")))
+        may_move = F.pmod(F.xxhash64("UserId", F.lit(number)), F.lit(2)) == 0
+        moved = stage_table(groups.join(pull, "UserId").select(
+            "UserId", F.when(may_move, F.col("best")).otherwise(F.col("label")).alias("label"),
+            (may_move & (F.col("best") != F.col("label"))).alias("moved")), "labels")
+        quiet = quiet + 1 if moved.where("moved").count() <= settled * users else 0
+        groups = moved.drop("moved")
+        if quiet == 2:
+            break
+    named = groups.groupBy("label").agg(F.min("UserId").alias("CommunityId"), F.count(F.lit(1)).alias("Members"))
+    return groups.join(named, "label").select("UserId", "CommunityId", "Members")
+
+
 # --- jobs ------------------------------------------------------------------
 
 def expert_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +147,7 @@ def expert_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suggest_answerers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggest_answerers(**load_tables(spark, tables_dir, ("posts", "users")))
+
+
+def answer_communities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_communities(read_table(spark, tables_dir, "posts"))

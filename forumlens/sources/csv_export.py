@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,7 @@ RAW = "Raw"
 # Each batch is persisted while its table and quarantine rows are written, so
 # a few files a core keep every core busy and the footprint of a batch small.
 FILES_PER_CORE = 4
+HEADERS_AT_ONCE = 16   # small jobs that each read the first line of a file
 
 # What the file-listing source returns; only the path is ever read.
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -69,28 +71,30 @@ def files_by_header(spark: SparkSession, files: list[str],
                     columns: list[str]) -> dict[str, list[str]]:
     """The files under each distinct header line, line ending included.
 
-    A header is the first line that names every one of ``columns``.  Empty
-    files have none and are left out; any other file without one is an error.
+    Only the start of each file is read: a task that is asked for one line stops
+    there.  Empty files are left out; any other must name every one of ``columns``
+    in its first line.
     """
-    lines = (spark.read.option("lineSep", "\n").text([_literal_path(f) for f in files])
-             .select("value", F.monotonically_increasing_id().alias("at"),
-                     F.col("_metadata.file_path").alias("uri")))
-    names_all = reduce(lambda x, y: x & y, [F.col("value").contains(c) for c in columns])
-    # File URIs are percent-encoded, where a plus sign stands for itself.
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    found = (lines.where(names_all).groupBy("uri").agg(F.min_by("value", "at").alias("header"))
-             .select(path.alias("path"), "header").collect())  # one row a file of the batch
+    def first_line(path: str) -> str | None:
+        line = spark.read.option("lineSep", "\n").text(_literal_path(path)).head()
+        return line and line["value"]
+
     groups = defaultdict(list)
-    for row in found:
-        groups[row["header"]].append(row["path"])
-    # The same file may be written file:/x or file:///x.
-    plain = {row["path"].replace("///", "/") for row in found}
-    others = [f for f in files if f.replace("///", "/") not in plain]
-    if others and not spark.read.text([_literal_path(f) for f in others]).isEmpty():
-        raise ValueError(f"export header lacks some of the columns {columns} in {others[:5]}")
+    files = sorted(set(files))   # a stream lists files under escaped paths repeatedly
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for path, line in zip(files, pool.map(first_line, files)):
+            if line is None:
+                continue
+            if not set(columns) <= set(header_names(line)):
+                raise ValueError(f"export header lacks some of the columns {columns} in {path}")
+            groups[line].append(path)
     return dict(groups)
 
 
+def header_names(line: str) -> list[str]:
+    return next(csv.reader([line.rstrip("\r")]), [])
+
+
 def raw_schema(header: list[str]) -> StructType:
     """Every header column as text, plus the corrupt-record column."""
     return StructType([StructField(c, StringType(), True) for c in header]
@@ -153,7 +157,7 @@ def read_files(spark: SparkSession, files: list[str], table: str) -> DataFrame:
     schema = TABLES[table]
     parts = [typed_records(spark.createDataFrame([], raw_schema(schema.names)), schema)]
     for line, group in (files_by_header(spark, files, schema.names) if files else {}).items():
-        reader = spark.read.schema(raw_schema(next(csv.reader([line.rstrip("\r")]))))
+        reader = spark.read.schema(raw_schema(header_names(line)))
         ending = "\r\n" if line.endswith("\r") else "\n"
         raw = reader.options(**CSV_OPTIONS, lineSep=ending).csv([_literal_path(f) for f in group])
         parts.append(typed_records(raw, schema))

@@ -108,12 +108,15 @@ def _latest_snapshot(spark: SparkSession, out_path: str) -> int | None:
 
 
 def current_state(spark: SparkSession, out_path: str, keys: Sequence[str],
-                  snapshot_before: int | None = None) -> DataFrame:
+                  snapshot_before: int | None = None, last_batch: int | None = None) -> DataFrame:
     """The newest value of every key written by ``maintain_aggregate``.
 
-    ``snapshot_before`` ignores a snapshot taken at or after that batch.
+    ``snapshot_before`` ignores a snapshot taken at or after that batch, and
+    ``last_batch`` all updates after that one.
     """
     written = spark.read.parquet(f"{out_path}/{UPDATES}")
+    if last_batch is not None:
+        written = written.where(F.col(BATCH) <= last_batch)
     snapshot = _latest_snapshot(spark, out_path)
     if snapshot is not None and snapshot_before is not None and snapshot >= snapshot_before:
         snapshot = None

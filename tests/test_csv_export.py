@@ -2,10 +2,13 @@
 resuming.  The CSV records below are made up for the tests."""
 
 import gzip
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from forumlens.sources.csv_export import convert_export, ingest_table, read_export
+from forumlens.schemas import TABLES
+from forumlens.sources.csv_export import convert_export, files_by_header, ingest_table, read_export
 
 BADGES_HEADER = "Id,UserId,Name,Date,Class,TagBased"
 
@@ -187,3 +190,15 @@ def test_line_breaks_in_texts_are_kept_whatever_ends_a_record(spark, tmp_path):
             fh.write(BADGES_HEADER + end + f'{i},7,"{text}",2019-06-01,3,true' + end)
     got = read_export(spark, str(tmp_path / "badges"), "badges").collect()
     assert [(r.Name, r.TagBased, r.Reason) for r in got] == [(text, True, None)] * 2
+
+
+def test_headers_are_told_from_the_start_of_each_file(spark, tmp_path):
+    rows = [f"{i},{random.random()},Teacher,NA,3,false" for i in range(300_000)]
+    _write(tmp_path, "whole.csv.gz", [BADGES_HEADER, *rows])
+    # The second half is gone, so reading this file to its end fails.
+    whole = (tmp_path / "whole.csv.gz").read_bytes()
+    half = tmp_path / "half.csv.gz"
+    half.write_bytes(whole[:len(whole) // 2])
+    assert files_by_header(spark, [str(half)], TABLES["badges"].names) == {BADGES_HEADER + "\r": [str(half)]}
+    with pytest.raises(Exception):
+        spark.read.text(str(half)).count()

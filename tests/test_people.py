@@ -152,3 +152,21 @@ def test_suggestions(tables):
             expected += [(question, place, u, -s) for place, (s, u) in enumerate(best, 1)]
     found = experts.suggest_answerers(tables["posts"], tables["users"]).collect()
     assert sorted(tuple(r) for r in found) == sorted(expected)
+
+
+def test_planted_circles_of_users_are_found(spark):
+    rng, posts = np.random.default_rng(2), []
+    for question in range(400):
+        circle = question % 4
+        inside = rng.integers(0, 12, 4) + 100 * circle
+        posts.append(dict(Id=question, PostTypeId=1, OwnerUserId=int(inside[0])))
+        for answer, user in enumerate(inside[1:]):
+            if rng.random() < 0.1:
+                user = 100 * rng.integers(0, 4) + rng.integers(0, 12)
+            posts.append(dict(Id=1000 + 10 * question + answer, PostTypeId=2, ParentId=question,
+                              OwnerUserId=int(user)))
+    table = made(spark, "posts", *posts)
+    found = {r["UserId"]: (r["CommunityId"], r["Members"]) for r in experts.answer_communities(table).collect()}
+    assert found == {100 * c + u: (100 * c, 12) for c in range(4) for u in range(12)}
+    again = experts.answer_communities(table.repartition(7)).collect()
+    assert {r["UserId"]: (r["CommunityId"], r["Members"]) for r in again} == found
