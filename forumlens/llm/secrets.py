@@ -1,15 +1,22 @@
 """Credentials in text: known forms, and tokens that look random.
 
 Assignments to password-like names, access keys and long hexadecimal runs are
-found by pattern.  Other long tokens are tested for randomness.  The encoding
-(hexadecimal, base 32, base 62 or base 64) is inferred from the characters; a
-random string uses its alphabet evenly (chi-squared), crosses the alphabet's
-middle about every second character (runs), and says nothing about the next
-character (serial correlation).  The three p-values are combined.
+found by pattern.  Other long tokens go through two sets of tests.
 
-Tokens are dismissed as structured by false-discovery control among tokens of
-similar length, because short tokens give weaker evidence: at most
-``DISMISSED_WRONGLY`` of those dismissed are expected to be random.
+The first asks whether a token can be random.  Its encoding (hexadecimal, letters of
+one case, base 32, 62 or 64 and the like) is inferred from the characters; a random
+string uses its alphabet evenly (chi-squared), crosses the alphabet's middle about
+every second character (runs), and says nothing about the next character (serial
+correlation).  Fillers and tables of repeated letters fail here.
+
+The second asks whether it can be ordinary: a name, path or other string made of
+words.  Words prefer common letters, alternate between vowels and consonants, and
+seldom switch between capitals, small letters and digits.  The more a token departs
+from that, the smaller its p-value.
+
+False-discovery control over all tokens of similar length decides what is reported:
+at most ``REPORTED_WRONGLY`` of the reported tokens are expected to be ordinary.
+Longer tokens give stronger evidence, hence the classes of length.
 
 Everything is built from DataFrame functions.
 """
@@ -24,7 +31,16 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.staging import stage_table
 
-DISMISSED_WRONGLY = 0.01
+REPORTED_WRONGLY = 0.05
+LEAST_RANDOM = 0.001    # p-value of the first tests below which a token isn't random
+
+# In names and paths of program code: the share of letters that are among the
+# common ones, of neighbouring letters of which one is a vowel, and of neighbouring
+# characters of different kinds.
+COMMON_LETTERS, VOWELS = "etaoinsrhld", "aeiouy"
+COMMON, ALTERNATING, SWITCHING = 0.75, 0.71, 0.27
+
+UUID = "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
 
 #: Kind: the pattern, the group that is the secret, and its shortest length.
 PATTERNS = {
@@ -37,7 +53,7 @@ PATTERNS = {
 #: Cheap tests that every text with a find of that kind passes.
 _CUES = {
     "assign": PATTERNS["assign"][0], "access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}",
-    "random": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20}",
+    "random": r"[A-Za-z0-9+/_=-]{20}",
 }
 
 
@@ -86,7 +102,11 @@ def randomness(token: Column) -> Column:
     upper, lower, digits = string.ascii_uppercase, string.ascii_lowercase, string.digits
     alphabet = (F.when(body.rlike("^[0-9a-f]+$"), digits + "abcdef")
                 .when(body.rlike("^[0-9A-F]+$"), digits + "ABCDEF")
+                .when(body.rlike("^[a-z]+$"), lower).when(body.rlike("^[A-Z]+$"), upper)
                 .when(body.rlike("^[A-Z2-7]+$"), upper + "234567")
+                .when(body.rlike("^[a-z0-9]+$"), digits + lower)
+                .when(body.rlike("^[A-Z0-9]+$"), digits + upper)
+                .when(body.rlike("^[A-Za-z]+$"), upper + lower)
                 .when(body.rlike("^[A-Za-z0-9]+$"), digits + upper + lower)
                 .when(body.rlike("[-_]"), digits + upper + lower + "-_")
                 .otherwise(digits + upper + lower + "+/"))
@@ -110,15 +130,45 @@ def randomness(token: Column) -> Column:
     return 0.5 - F.atan(cauchy) / 3.141592653589793
 
 
+def ordinariness(token: Column) -> Column:
+    """The combined p-value of a token under "it is made of words"."""
+    body = F.regexp_replace(token, "=+$", "")
+    letters = F.regexp_replace(F.lower(body), "[^a-z]+", " ")
+    n, m = F.length(body), F.length(F.replace(letters, F.lit(" "), F.lit("")))
+
+    def runs(kinds: Column) -> Column:
+        return F.length(F.regexp_replace(kinds, r"([^ ])\1+", "$1"))
+
+    consonants = "".join(c for c in string.ascii_lowercase if c not in VOWELS)
+    sounds = F.translate(letters, VOWELS + consonants, "v" * len(VOWELS) + "c" * len(consonants))
+    gaps = F.length(letters) - m
+    words = F.length(F.regexp_replace(letters, "[a-z]+", "w")) - gaps
+    kinds = F.translate(body, string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/_=",
+                        "A" * 26 + "a" * 26 + "0" * 10 + "-" * 4)
+
+    def departure(count: Column, of: Column, share: float) -> Column:
+        """How far a count lies from its share, in standard deviations."""
+        return (count - share * of) / F.sqrt(F.greatest(of, F.lit(1)) * share * (1 - share))
+
+    common = m - F.length(F.translate(F.replace(letters, F.lit(" "), F.lit("")), COMMON_LETTERS, ""))
+    tests = [departure(common, m, COMMON),
+             departure(runs(sounds) - gaps - words, m - words, ALTERNATING),
+             # Few switches say nothing: many encodings have small letters only.
+             F.least(-departure(runs(kinds) - 1, n - 1, SWITCHING), F.lit(0))]
+    # The first two depend on each other a little, and the third is never positive.
+    return _tail(-sum(tests) / 2.4 ** 0.5)
+
+
 def _random_tokens(tokens: DataFrame) -> DataFrame:
-    """The tokens that false-discovery control doesn't dismiss as structured.
+    """The tokens that false-discovery control reports as not ordinary.
 
     The step-up rule needs ranks among all tokens of a length class.  They come
     from counts per class and tenth of the p-value's magnitude, a table of fixed
     size, instead of a sort of everything.
     """
     tested = stage_table(
-        tokens.withColumn("p", randomness(F.col("secret")))
+        tokens.withColumn("p", F.when(randomness(F.col("secret")) >= LEAST_RANDOM,
+                                      ordinariness(F.col("secret"))).otherwise(1.0))
         .withColumn("length_class", F.floor(F.log2(F.length("secret"))).cast("int"))
         .withColumn("magnitude", F.floor(
             -10 * F.log10(F.greatest("p", F.lit(1e-30)))).cast("int")), "tokens")
@@ -127,10 +177,9 @@ def _random_tokens(tokens: DataFrame) -> DataFrame:
               .withColumn("smaller", F.sum("count").over(of_class.orderBy(F.desc("magnitude"))))
               .withColumn("all", F.sum("count").over(of_class)))
     cut = (counts.where(F.pow(F.lit(10.0), -F.col("magnitude") / 10)
-                        <= DISMISSED_WRONGLY * F.col("smaller") / F.col("all"))
+                        <= REPORTED_WRONGLY * F.col("smaller") / F.col("all"))
            .groupBy("length_class").agg(F.min("magnitude").alias("cut")))
-    return (tested.join(cut, "length_class", "left")
-            .where(F.col("cut").isNull() | (F.col("magnitude") < F.col("cut")))
+    return (tested.join(F.broadcast(cut), "length_class").where(F.col("magnitude") >= F.col("cut"))
             .select(tokens.columns))
 
 
@@ -141,8 +190,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     and ``end`` are characters from 0, the end exclusive; ``key`` is the hash of
     the text, which tells texts apart where an id repeats.  Equal rows count
     once.  Null and empty texts have no finds.  A random-looking token is
-    reported only where it overlaps no find of the other kinds, and only if it
-    has both letters and digits.
+    reported only where it overlaps no find of the other kinds.  Tokens without
+    letters and UUIDs, which name things and protect nothing, aren't.
     """
     cued = docs.select("doc_id", "text", F.xxhash64("text").alias("key"),
                        *(F.col("text").rlike(cue).alias(f"has_{kind}")
@@ -161,6 +210,6 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     clear = (found.withColumn("known_end", known_end).withColumn("known_start", known_start)
              .where(is_random & F.coalesce(F.col("known_end") <= F.col("start"), F.lit(True))
                     & F.coalesce(F.col("known_start") >= F.col("end"), F.lit(True))
-                    & F.col("secret").rlike("[0-9]") & F.col("secret").rlike("[A-Za-z]"))
+                    & F.col("secret").rlike("[A-Za-z]") & ~F.col("secret").rlike(UUID))
              .select(found.columns))
     return found.where(~is_random).unionByName(_random_tokens(clear))
