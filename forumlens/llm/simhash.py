@@ -30,8 +30,9 @@ from forumlens.llm.staging import stage_table
 
 HASH_SEED = 42
 SAMPLE_FINGERPRINTS = 20_000   # the upper tree's sample; a fixed bound at any size
-SHARD_FINGERPRINTS = 8192      # fingerprints that one shard should hold
-LEAF_FINGERPRINTS = 256        # compared with each other directly
+SHARD_FINGERPRINTS = 1 << 18   # fingerprints that one shard should hold: two megabytes
+LEAF_FINGERPRINTS = 512        # compared with each other directly
+CHOICE_FINGERPRINTS = 2048     # looked at to choose a vantage point
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -75,15 +76,19 @@ def _split(prints: np.ndarray, radius: int, vantage: np.uint64, near: int) -> tu
 
 def _choose(prints: np.ndarray, radius: int, rng: np.random.Generator) -> tuple | None:
     """A vantage point and boundary that shrink both sides, or None."""
-    best = None
-    for vantage in rng.choice(prints, min(4, len(prints)), replace=False):
-        for near in {int(np.quantile(np.bitwise_count(prints ^ vantage), q))
-                     for q in (0.35, 0.5, 0.65)}:
-            left, right = _split(prints, radius, vantage, near)
-            larger = max(left.sum(), right.sum())
-            cost = left.mean() + right.mean() + larger / len(prints)
-            if larger < 0.9 * len(prints) and (best is None or cost < best[0]):
-                best = cost, vantage, near
+    best, over = None, radius // 2
+    if len(prints) > CHOICE_FINGERPRINTS:
+        prints = rng.choice(prints, CHOICE_FINGERPRINTS, replace=False)
+    for vantage in rng.choice(prints, min(2, len(prints)), replace=False):
+        # How many lie up to each distance, from below zero to beyond 64.
+        up_to = np.cumsum(np.bincount(np.bitwise_count(prints ^ vantage) + radius, minlength=65 + 2 * radius))
+        near = np.arange(65)
+        left, right = up_to[near + over + radius], len(prints) - up_to[near + over]
+        larger = np.maximum(left, right)
+        cost = np.where(larger < 0.9 * len(prints), left + right + larger, np.inf)
+        at = int(np.argmin(cost))
+        if np.isfinite(cost[at]) and (best is None or cost[at] < best[0]):
+            best = cost[at], vantage, at
     return best and best[1:]
 
 
@@ -116,9 +121,26 @@ def route(tree: Node | int, prints: np.ndarray, radius: int) -> Iterator[tuple[i
             yield node, at
 
 
+def _leaf_labels(prints: np.ndarray, radius: int) -> np.ndarray:
+    """For each fingerprint of a leaf the first position reachable in the leaf."""
+    label = np.arange(len(prints))
+    for start in range(0, len(prints), LEAF_FINGERPRINTS):
+        block = prints[start:start + LEAF_FINGERPRINTS]
+        i, j = np.nonzero(np.bitwise_count(block[:, None] ^ prints[None, start:]) <= radius)
+        own = label[start + i] != label[start + j]
+        if own.any():
+            members = np.arange(len(prints))
+            label = component_labels(len(prints), np.concatenate([members, start + i[own]]),
+                                     np.concatenate([label, start + j[own]]))
+    return label
+
+
 def close_groups(prints: np.ndarray, radius: int) -> np.ndarray:
-    """For each fingerprint the first position reachable over close pairs."""
-    rng, label = np.random.default_rng(7), np.arange(len(prints))
+    """For each fingerprint the first position reachable over close pairs.
+
+    Each leaf names one link per member, and all links are joined at the end.
+    """
+    rng, links = np.random.default_rng(7), [np.zeros((2, 0), np.int64)]
     todo = [np.arange(len(prints))]
     while todo:
         at = todo.pop()
@@ -127,15 +149,11 @@ def close_groups(prints: np.ndarray, radius: int) -> np.ndarray:
             left, right = _split(prints[at], radius, *choice)
             todo += [at[left], at[right]]
             continue
-        for start in range(0, len(at), LEAF_FINGERPRINTS):
-            block = at[start:start + LEAF_FINGERPRINTS]
-            near = np.bitwise_count(prints[block, None] ^ prints[None, at[start:]]) <= radius
-            i, j = np.nonzero(near)
-            links = np.concatenate([np.arange(len(prints)), block[i]]), \
-                np.concatenate([label, at[start:][j]])
-            if (label[links[0]] != label[links[1]]).any():
-                label = component_labels(len(prints), *links)
-    return label
+        label = _leaf_labels(prints[at], radius)
+        member = np.flatnonzero(label != np.arange(len(at)))
+        if len(member):
+            links.append(np.stack([at[member], at[label[member]]]))
+    return component_labels(len(prints), *np.concatenate(links, axis=1))
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
