@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm import decontamination, language, packing, pii, simhash
@@ -29,18 +29,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the lowest id of each group of near duplicates,
-    and one row where an id repeats."""
+    """Keeps the document with the lowest id of each group of near duplicates.
+
+    Where an id repeats, the row whose text sorts first stands for it, a null text
+    last of all, and the others are dropped before groups are formed."""
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count()
+    if not ids.where("count > 1").isEmpty():
+        first = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
+        docs = stage_table(docs.withColumn("_copy", F.row_number().over(first))
+                           .where("_copy = 1 or doc_id is null").drop("_copy"), "one-row-an-id")
     groups = stage_table(simhash.near_duplicates(docs.select("doc_id", "text")), "groups")
-    if not groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
-            docs.where("doc_id is null"))
     copies = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents of which a twentieth or more is benchmark text."""
+    """Drops documents of which a twentieth or more is benchmark text.  A text
+    without words can't be, so null and empty texts stay."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontamination.contamination(docs.select("doc_id", "text"), benchmark)
     # Stored by itself, the short list has a known size and needn't move the texts.
@@ -57,7 +62,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, placed in sequences of 1024."""
+    """Token ids of every document, placed in sequences of 1024.  A null or empty
+    text is its end token."""
     return packing.pack_documents(docs.select("doc_id", "text"), read_vocabulary())
 
 
