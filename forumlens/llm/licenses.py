@@ -3,9 +3,10 @@
 A notice is a few words or a few hundred.  For every length among the templates
 a window of as many words slides over the text.  Each window's shingles of five
 words are reduced to ``BANDS`` bands of ``ROWS`` minimum hashes, and a window
-that shares a band with a template is a candidate.  Two sets with a similarity
-of 0.8 share a band with probability 1 - (1 - 0.8 ** ROWS) ** BANDS, over 0.9999
-here.  Exact containment of the template's shingles decides.
+that shares a band with a template is a candidate.  A window as long as a template
+that holds 80 % of its shingles has a similarity s of at least 0.8 / 1.2 with it.
+They share a band with probability 1 - (1 - s ** ROWS) ** BANDS, over 0.9999 here.
+Exact containment of the template's shingles decides.
 
 Most texts hold no notice.  A notice with 80 % of a template's shingles must
 contain one of a few of the template's words that between them touch more than
@@ -25,7 +26,7 @@ from forumlens.llm.staging import stage_table
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-BANDS, ROWS = 10, 2
+BANDS, ROWS = 16, 2
 BLOCK = 64  # words of a text that are worked on at a time
 
 #: Licence identifiers and the notices by which texts declare them.

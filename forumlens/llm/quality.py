@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 PASSAGE_BYTES = 512
 BYTE_PAIRS = 64            # hashed pairs of neighbouring bytes
 TRAINING_DOCUMENTS = 6000  # the most labelled documents that the driver learns from
+TRAINING_PASSAGES = 256    # of each training document; scoring reads every passage
 
 _KINDS = 10
 
@@ -141,11 +142,19 @@ class AttentionModel:
         return self
 
 
+def _spread(passages: np.ndarray) -> np.ndarray:
+    """At most ``TRAINING_PASSAGES`` of a document's passages, evenly spaced."""
+    if len(passages) <= TRAINING_PASSAGES:
+        return passages
+    return passages[np.linspace(0, len(passages) - 1, TRAINING_PASSAGES).astype(int)]
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0/1).
 
     It learns from ``TRAINING_DOCUMENTS`` labelled documents at most, chosen by
-    the hash of their ids; executors compute their features.  Null labels teach
+    the hash of their ids, and from ``TRAINING_PASSAGES`` of each, so what the driver
+    holds is bounded; executors compute the features.  Null labels teach
     nothing; without any labels the model scores every text by chance.
     """
     chosen = (labels.where("quality is not null").select("doc_id", "quality")
@@ -153,7 +162,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> AttentionModel:
 
     @F.pandas_udf("array<float>")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([passage_features(t).ravel() for t in texts])
+        return pd.Series([_spread(passage_features(t)).ravel() for t in texts])
 
     rows = (docs.join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", features("text").alias("features"))
