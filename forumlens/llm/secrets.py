@@ -15,7 +15,8 @@ seldom switch between capitals, small letters and digits.  The more a token depa
 from that, the smaller its p-value.
 
 False-discovery control over all tokens of similar length decides what is reported:
-at most ``REPORTED_WRONGLY`` of the reported tokens are expected to be ordinary.
+about ``REPORTED_WRONGLY`` of the reported tokens may be ordinary, as far as ordinary
+tokens are made of words.  Encoded data and abbreviations aren't, and add to that.
 Longer tokens give stronger evidence, hence the classes of length.
 
 Everything is built from DataFrame functions.
