@@ -19,6 +19,7 @@ Modules:
 * ``threads``    -- whole discussions; tags that go together.
 * ``quality``    -- missing values, unreadable dates, repeated ids,
                     orphan references, per-user activity.
+* ``cleaning``   -- clean copies of the tables, with every change reported.
 * ``approx``     -- top-k answers for which an estimate would do.
 * ``report``     -- the stored five-answer report, the two-form agreement
                     check and SQL over the tables.
