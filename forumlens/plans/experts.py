@@ -81,27 +81,62 @@ def suggest_answerers(posts: DataFrame, users: DataFrame, k: int = 5) -> DataFra
     given = (answers.where(F.col("OwnerUserId").isNotNull())
              .groupBy(F.col("ParentId").alias("Id"), F.col("OwnerUserId").alias("UserId"))
              .agg(F.sum("Score").alias("score")))
-    by_tag = (given.join(questions.select("Id", "tags"), "Id")
-              .select("UserId", "score", F.explode("tags").alias("tag"))
-              .groupBy("tag", "UserId").agg(F.sum("score").alias("score"))
-              .join(users.select(F.col("Id").alias("UserId")), "UserId"))
+    by_tag = stage_table(
+        given.join(questions.select("Id", "tags"), "Id")
+        .select("UserId", "score", F.explode("tags").alias("tag"))
+        .groupBy("tag", "UserId").agg(F.sum("score").alias("score"))
+        .join(users.select(F.col("Id").alias("UserId")), "UserId"), "tag-scores")
     answered = answers.select(F.col("ParentId").alias("Id")).distinct()
     open_ones = stage_table(
         questions.where("ClosedDate is null and size(tags) > 0").join(answered, "Id", "left_anti")
         .select("Id", "OwnerUserId", "tags"), "open-questions")
-    best = Window.partitionBy("tags").orderBy(F.desc("TagScore"), "UserId")
-    suited = (open_ones.select("tags").distinct().select("tags", F.explode("tags").alias("tag"))
-              .join(by_tag, "tag").groupBy("tags", "UserId").agg(F.sum("score").alias("TagScore"))
-              .where("TagScore > 0").withColumn("place", F.row_number().over(best))
+    sets = stage_table(open_ones.select("tags").distinct()
+                       .withColumn("SetId", F.monotonically_increasing_id()), "tag-sets")
+    best = Window.partitionBy("SetId").orderBy(F.desc("TagScore"), "UserId")
+    suited = (_best_candidates(sets, by_tag, k + 1).withColumn("place", F.row_number().over(best))
               .where(F.col("place") <= k + 1)
-              .groupBy("tags").agg(F.array_sort(F.collect_list(F.struct("place", "UserId", "TagScore")))
-                                   .alias("suited")))
+              .groupBy("SetId").agg(F.array_sort(F.collect_list(F.struct("place", "UserId", "TagScore")))
+                                    .alias("suited")))
     others = F.filter("suited", lambda s: ~s["UserId"].eqNullSafe(F.col("OwnerUserId")))
-    return (open_ones.join(suited, "tags")
+    return (open_ones.join(sets.join(suited, "SetId"), "tags")
             .select(F.col("Id").alias("QuestionId"), F.posexplode(F.slice(others, 1, k)).alias("at", "s"))
             .select("QuestionId", (F.col("at") + 1).cast("long").alias("Place"), "s.UserId", "s.TagScore"))
 
 
+def _best_candidates(sets: DataFrame, by_tag: DataFrame, k: int) -> DataFrame:
+    """(SetId, UserId, TagScore) of users who may be among the ``k`` best for a set
+    of tags, all of the ``k`` best included.
+
+    The ``k`` best of each single tag come first; the ``k``-th best total among them
+    is a bar that the best for the set must reach.  Who reaches it has at least an
+    equal part of it on one of the tags, so only users with such a score are
+    totalled, not everyone who ever answered on one of the tags.
+    """
+    wanted = sets.select("SetId", F.size("tags").alias("n"), F.explode("tags").alias("tag"))
+    scored = by_tag.where("score > 0")
+
+    def totals(candidates: DataFrame) -> DataFrame:
+        return (candidates.distinct().join(wanted.select("SetId", "tag"), "SetId")
+                .join(by_tag, ["tag", "UserId"])
+                .groupBy("SetId", "UserId").agg(F.sum("score").alias("TagScore")).where("TagScore > 0"))
+
+    order = Window.partitionBy("tag").orderBy(F.desc("score"), "UserId")
+    leaders = stage_table(scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k),
+                          "tag-leaders")
+    bars = (totals(wanted.join(leaders, "tag").select("SetId", "UserId")).groupBy("SetId")
+            .agg(F.get(F.sort_array(F.collect_list("TagScore"), asc=False), F.lit(k - 1)).alias("bar")))
+    # Scores meet by their number of binary digits, so low ones aren't looked at.
+    digits = F.length(F.bin("score"))
+    parts = (wanted.join(bars, "SetId", "left")
+             .withColumn("part", F.expr("(coalesce(bar, 1) + n - 1) div n"))
+             .join(leaders.where("place = 1").select("tag", F.col("score").alias("top")), "tag")
+             .where("part <= top")
+             .select("SetId", "tag", "part", F.explode(F.sequence(F.length(F.bin("part")), F.length(F.bin("top"))))
+                     .alias("digits")))
+    return totals(parts.join(scored.withColumn("digits", digits), ["tag", "digits"])
+                  .where("score >= part").select("SetId", "UserId"))
+
+
 def answer_communities(posts: DataFrame, rounds: int = 20, settled: float = 0.001) -> DataFrame:
     """Groups of users who mostly answer each other's questions.
 

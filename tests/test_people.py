@@ -154,6 +154,25 @@ def test_suggestions(tables):
     assert sorted(tuple(r) for r in found) == sorted(expected)
 
 
+def test_suggestions_total_only_users_who_may_be_among_the_best(spark):
+    # 400 users answered on each of 6 tags, a few of them with much higher scores;
+    # scores below 0 and ties occur.
+    rng = np.random.default_rng(5)
+    scores = {(tag, user): int(rng.pareto(1.0) * 10) - 3 for tag in "abcdef" for user in range(400)}
+    sets = [(number, list(tags)) for number, tags in enumerate(["a", "ab", "bcd", "abcdef", "ef", "xa", "x"])]
+    by_tag = spark.createDataFrame([(*key, score) for key, score in scores.items()],
+                                   "tag string, UserId long, score long")
+    found = defaultdict(dict)
+    for row in experts._best_candidates(spark.createDataFrame(sets, "SetId long, tags array<string>"),
+                                        by_tag, 6).collect():
+        found[row["SetId"]][row["UserId"]] = row["TagScore"]
+    for number, tags in sets:
+        totals = {u: sum(scores.get((tag, u), 0) for tag in tags) for u in range(400)}
+        best = sorted((-total, u) for u, total in totals.items() if total > 0)[:6]
+        assert sorted((-total, u) for u, total in found[number].items())[:6] == best
+        assert len(found[number]) < 100
+
+
 def test_planted_circles_of_users_are_found(spark):
     rng, posts = np.random.default_rng(2), []
     for question in range(400):
