@@ -36,10 +36,14 @@ def expert_ranking(posts: DataFrame, damping: float = 0.85, error: float = 1e-4)
     Each step carries what the last one moved one link further, and that shrinks
     by at least 1 - ``damping`` a step.  The loop ends when all that is still on
     its way can't change any rank by more than ``error`` of its value.
+
+    What users hold meets their links by a shuffle, never by a broadcast: with many
+    steps, the driver would gather every user again and again.
     """
     links = answer_links(posts)
     share = F.col("Answers") / F.sum("Answers").over(Window.partitionBy("AskerId"))
-    links = stage_table(links.withColumn("passed", damping * share), "answer-links")
+    # No id is null here.  Saying so lets a step's sums and the next step use one shuffle.
+    links = stage_table(links.withColumn("passed", damping * share), "answer-links").where("UserId is not null")
     received = links.groupBy("UserId").agg(F.sum("Answers").alias("Answers"))
     users = (links.select(F.col("AskerId").alias("UserId")).distinct()
              .join(received, "UserId", "full").select("UserId", F.coalesce("Answers", F.lit(0)).alias("Answers")))
@@ -48,7 +52,7 @@ def expert_ranking(posts: DataFrame, damping: float = 0.85, error: float = 1e-4)
     while True:
         steps = []
         for _ in range(STEPS_PER_JOB):
-            moving = (links.join(moving.withColumnRenamed("UserId", "AskerId"), "AskerId")
+            moving = (links.join(moving.withColumnRenamed("UserId", "AskerId").hint("shuffle_hash"), "AskerId")
                       .groupBy("UserId").agg(F.sum(F.col("passed") * F.col("weight")).alias("weight")))
             steps.append(moving.withColumn("last", F.lit(len(steps) == STEPS_PER_JOB - 1)))
         ranks = ranks.withColumn("last", F.lit(False))
@@ -61,7 +65,7 @@ def expert_ranking(posts: DataFrame, damping: float = 0.85, error: float = 1e-4)
         ranks = state.select("UserId", "weight")
         # No unscaled rank is below 1.
         if (left or 0.0) * damping / (1 - damping) <= error:
-            return users.join(ranks, "UserId").select(
+            return users.join(ranks.hint("shuffle_hash"), "UserId").select(
                 "UserId", "Answers", (F.col("weight") / F.lit(total or 1.0)).alias("Rank"))
         moving = state.where("moving is not null").select("UserId", F.col("moving").alias("weight"))
 

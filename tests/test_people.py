@@ -135,6 +135,27 @@ def test_users_who_answer_in_a_circle(spark):
     assert experts.expert_ranking(made(spark, "posts")).collect() == []
 
 
+def test_ranks_meet_links_without_broadcasts(spark, monkeypatch):
+    # User n's question is answered by users n + 1 and n + 2.
+    posts = made(spark, "posts", *[dict(Id=n, PostTypeId=1, OwnerUserId=n) for n in range(1, 31)],
+                 *[dict(Id=100 * i + n, PostTypeId=2, ParentId=n, OwnerUserId=n + i)
+                   for n in range(1, 31) for i in (1, 2)])
+    plans, store = {}, experts.stage_table
+
+    def plan_after_run(df):
+        df.collect()
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    def stage_table(df, purpose):
+        plans[purpose] = plan_after_run(df)
+        return store(df, purpose)
+
+    monkeypatch.setattr(experts, "stage_table", stage_table)
+    plans["result"] = plan_after_run(experts.expert_ranking(posts, error=1e6))
+    for name in ("ranks", "result"):
+        assert "ShuffledHashJoin" in plans[name] and "Broadcast" not in plans[name]
+
+
 def test_suggestions(tables):
     posts = rows(tables["posts"], "Id", "PostTypeId", "OwnerUserId", "ParentId", "Tags", "ClosedDate", "Score")
     users = {u for u, in rows(tables["users"], "Id")}
